@@ -47,6 +47,13 @@ def _norm(v):
     return v
 
 
+def _key(v):
+    v = _norm(v)
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    return v
+
+
 def _close(a, b, tol):
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
@@ -68,7 +75,7 @@ def assert_frames_match(spark_df, expected: pd.DataFrame, keys: list[str], tol:
     def keyed(df):
         out = {}
         for rec in df.to_dict("records"):
-            k = tuple(str(_norm(rec[c])) for c in keys)
+            k = tuple(str(_key(rec[c])) for c in keys)
             assert k not in out, f"duplicate key {k}"
             out[k] = rec
         return out
