@@ -207,3 +207,43 @@ def score_linear(df: DataFrame, weights: dict[str, float], intercept: float) ->
         "probabilities": F.array(F.lit(1.0) - F.col("score"), F.col("score")),
         "predicted": (F.col("score") > 0.5).cast("int"),
     })
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _fold_sql(col: str) -> str:
+    return f"lower(replace(regexp_replace(`{col}`, '^\\\\s+|\\\\s+$', ''), '’', chr(39)))"
+
+
+def feature_sql(dictionary) -> str:
+    """The credit feature projection as SQL over ``__THIS__``: the five ratios and
+    the three category ranks, for a ``SQLTransformer`` stage of a saved model."""
+    ratios = [
+        "try_divide(CAST(total_debt AS DOUBLE), CAST(income + 1 AS DOUBLE)) AS debt_to_income",
+        "try_divide(CAST(monthly_expenses AS DOUBLE), income / 12 + 1) AS expense_to_income",
+        "try_divide(CAST(savings AS DOUBLE), CAST(total_debt + 1 AS DOUBLE)) AS savings_to_debt",
+        "try_divide(CAST(loan_amount AS DOUBLE), CAST(income + 1 AS DOUBLE)) AS loan_to_income",
+        "try_divide(CAST(loan_amount AS DOUBLE), CAST(loan_duration_months AS DOUBLE)) AS monthly_loan_payment",
+    ]
+    ranks = []
+    for attribute, out in RANK_COLUMNS.items():
+        entries = dictionary.get(attribute, {})
+        cases = " ".join(f"WHEN {_sql_text(k)} THEN {v[1]}" for k, v in sorted(entries.items()))
+        ranks.append(f"CAST(CASE {_fold_sql(attribute)} {cases} END AS INT) AS {out}" if cases
+                     else f"CAST(NULL AS INT) AS {out}")
+    return f"SELECT *, {', '.join(ratios + ranks)} FROM __THIS__"
+
+
+CREDIT_FEATURES = CREDIT_NUMERIC + RATIO_NAMES + list(RANK_COLUMNS.values())
+
+
+def usable_applications(apps: DataFrame, dictionary) -> Column:
+    """All 16 inputs present, every category matched, and a positive loan duration."""
+    cond = F.col("loan_duration_months") > 0
+    for c in CREDIT_NUMERIC:
+        cond = cond & F.col(c).isNotNull()
+    for a in RANK_COLUMNS:
+        cond = cond & category_rank(dictionary, a).isNotNull()
+    return cond

@@ -115,7 +115,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
                         "precision", "recall", "f1", "roc_auc")
 
 
-def pick_best(board: DataFrame, group: str = "task") -> DataFrame:
+def pick_best(board: DataFrame, group: str = "task", name: str = "model_name") -> DataFrame:
     """Winner per task: credit by AUC rounded half-to-even to 4 places, others by
     accuracy; equal values go to the lower declared order."""
     value = F.when(F.col("task") == "credit", F.bround("roc_auc", 4)).otherwise(F.col("accuracy"))
@@ -123,7 +123,7 @@ def pick_best(board: DataFrame, group: str = "task") -> DataFrame:
     ranked = board.withColumns({"value": value, "metric": metric})
     # One row per model: a window per task over this small table is cheap.
     w = Window.partitionBy(group).orderBy(F.col("value").desc_nulls_last(), F.col("declared_order").asc_nulls_last(),
-                                          F.col("model_name"))
+                                          F.col(name))
     return ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
