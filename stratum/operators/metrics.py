@@ -240,3 +240,29 @@ def roc_curve(aligned: DataFrame, by: list[str] = BY, positive: int = 1, drop_in
     origin = totals.select(*by, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
                            F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return origin.unionByName(pts)
+
+
+def calibration_bins(aligned: DataFrame, by: list[str] = BY, bins: int = 10, positive: int = 1) -> DataFrame:
+    """Reliability table: per group and equal-width score bin of [0, 1], the row
+    count, mean score and observed share of the positive class."""
+    rows = aligned.where(F.col("score").isNotNull() & F.col("label").isNotNull())
+    b = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return rows.withColumn("bin", b).groupBy(*by, "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
+        F.avg((F.col("label") == positive).cast("double")).alias("observed_rate"))
+
+
+def threshold_sweep(aligned: DataFrame, by: list[str] = BY, positive: int = 1) -> DataFrame:
+    """Confusion counts and precision, recall and F1 of the positive class when
+    rows with score at least t are called positive, for every distinct score t."""
+    sc = score_counts(aligned, by, positive)
+    totals = sc.groupBy(*by).agg(F.sum("pos").alias("_tot_pos"), F.sum("neg").alias("_tot_neg"))
+    sc = join_on_keys(sc, totals, by)
+    sc = add_range_buckets(sc, by, "score", descending=True)
+    sc = running_sums(sc, by, [F.col("score").desc()], {"tp": F.col("pos"), "fp": F.col("neg")}).drop(BUCKET)
+    out = sc.select(*by, F.col("score").alias("threshold"), F.col("tp").cast("long"), F.col("fp").cast("long"),
+                    (F.col("_tot_pos") - F.col("tp")).cast("long").alias("fn"),
+                    (F.col("_tot_neg") - F.col("fp")).cast("long").alias("tn"))
+    out = out.withColumns({"precision": safe_share(F.col("tp"), F.col("tp") + F.col("fp")),
+                           "recall": safe_share(F.col("tp"), F.col("tp") + F.col("fn"))})
+    return out.withColumn("f1", f1_of(F.col("precision"), F.col("recall")))

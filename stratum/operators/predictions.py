@@ -20,15 +20,18 @@ from stratum.sources.tables import emotion_code
 PREDICTION_FIELDS = ["scored_at", "prediction_id", "predicted", "score", "probabilities"]
 
 
-def current_predictions(log: DataFrame, partition_keys: tuple[str, ...] = ("task", "record_id")) -> DataFrame:
+def current_predictions(log: DataFrame, partition_keys: tuple[str, ...] = ("task", "record_id"),
+                        fields: tuple[str, ...] | None = None) -> DataFrame:
     """One row per (model_name, record_id): the latest score, ties to the larger id.
 
     The log is hash-partitioned on ``partition_keys`` (by default the record
     key the truth join uses), so the aggregate and the following join share
     one shuffle of the log. The pair's rows are reduced with ``max`` of a
-    struct led by (scored_at, prediction_id).
+    struct led by (scored_at, prediction_id). ``fields`` limits the carried
+    columns (the ordering keys are always kept) so the scan reads only those.
     """
-    fields = [c for c in PREDICTION_FIELDS if c in log.columns]
+    wanted = PREDICTION_FIELDS if fields is None else ["scored_at", "prediction_id", *fields]
+    fields = [c for c in PREDICTION_FIELDS if c in log.columns and c in wanted]
     keyed = log.repartition(*partition_keys) if partition_keys else log
     latest = keyed.groupBy("task", "record_id", "model_name").agg(F.max(F.struct(*fields)).alias("_p"))
     return latest.select("model_name", "task", "record_id", *[F.col(f"_p.{c}").alias(c) for c in fields])

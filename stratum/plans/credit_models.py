@@ -25,6 +25,8 @@ from stratum.sources.storage import run_dir, write_csv
 from stratum.sources.tables import CREDIT_INPUTS, CREDIT_NUMERIC, SCHEMAS, applications, read_table
 
 SEED = 42
+# Saved winning models of this process, by data folder.
+_WINNERS: dict[str, str] = {}
 
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,6 +210,7 @@ def credit_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     scoring_model.write().save(os.path.join(out_dir, "winner_model"))
     with open(os.path.join(out_dir, "winner_model", "model_name.txt"), "w") as fh:
         fh.write(winner)
+    _WINNERS[data_dir] = os.path.join(out_dir, "winner_model")
     return board.select("model", "accuracy", "precision", "recall", "f1", "roc_auc", "is_winner")
 
 
@@ -217,9 +220,6 @@ def load_scoring_model(path: str) -> tuple[str, PipelineModel]:
     return name, PipelineModel.load(path)
 
 
-_WINNERS: dict[str, str] = {}
-
-
 def saved_winner(spark: SparkSession, data_dir: str) -> str:
     """Path of a saved winning credit model for ``data_dir``; the workflow runs
     once per session to produce it when none is saved yet."""

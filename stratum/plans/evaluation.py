@@ -19,40 +19,49 @@ from stratum.sources.tables import emotion_names, read_table
 TASKS = ("credit", "emotion", "digits")
 
 
-def aligned_predictions(spark: SparkSession, data_dir: str, tasks: tuple[str, ...] = TASKS) -> DataFrame:
-    """Current predictions of the given tasks with the true class of each record."""
+COUNTS = ("predicted",)
+SCORES = ("predicted", "score")
+PROBS = ("predicted", "probabilities")
+
+
+def aligned_predictions(spark: SparkSession, data_dir: str, tasks: tuple[str, ...] = TASKS,
+                        fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Current predictions of the given tasks with the true class of each record.
+
+    ``fields`` names the prediction columns a job needs, so the scan of the log
+    reads only those (counting metrics never read the probability arrays)."""
     log = read_table(spark, data_dir, "prediction_log")
     if set(tasks) != set(TASKS):
         log = log.where(F.col("task").isin(list(tasks)))
     apps = read_table(spark, data_dir, "credit_applications") if "credit" in tasks else None
     clips = read_table(spark, data_dir, "speech_clips") if "emotion" in tasks else None
     images = read_table(spark, data_dir, "digit_images") if "digits" in tasks else None
-    return align_predictions(current_predictions(log), truth_table(apps, clips, images))
+    return align_predictions(current_predictions(log, fields=fields), truth_table(apps, clips, images))
 
 
 def align_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = aligned_predictions(spark, data_dir)
+    a = aligned_predictions(spark, data_dir, fields=COUNTS)
     return a.select("prediction_id", "model_name", "task", "record_id", "label", "predicted", "correct")
 
 
 def accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = M.confusion_counts(aligned_predictions(spark, data_dir))
+    counts = M.confusion_counts(aligned_predictions(spark, data_dir, fields=COUNTS))
     return M.accuracy(counts).select("model_name", "task", "n", "n_correct", "accuracy")
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = M.confusion_counts(aligned_predictions(spark, data_dir, ("credit",)), ["model_name"])
+    counts = M.confusion_counts(aligned_predictions(spark, data_dir, ("credit",), COUNTS), ["model_name"])
     return M.binary_metrics(counts, ["model_name"]).select(
         "model_name", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = M.class_stats(M.confusion_counts(aligned_predictions(spark, data_dir)))
+    stats = M.class_stats(M.confusion_counts(aligned_predictions(spark, data_dir, fields=COUNTS)))
     return M.weighted_f1(stats).select("model_name", "task", "weighted_f1", "macro_f1")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = M.confusion_counts(aligned_predictions(spark, data_dir), ["model_name"])
+    counts = M.confusion_counts(aligned_predictions(spark, data_dir, fields=COUNTS), ["model_name"])
     stats = M.class_stats(counts, ["model_name"])
     return M.confusion_matrix(counts, stats, ["model_name"]).select(
         "model_name", F.col("actual").cast("int"), F.col("predicted").cast("int"), "n")
@@ -64,33 +73,33 @@ def _class_name() -> F.Column:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = M.class_stats(M.confusion_counts(aligned_predictions(spark, data_dir)))
+    stats = M.class_stats(M.confusion_counts(aligned_predictions(spark, data_dir, fields=COUNTS)))
     rep = M.classification_report(stats, class_names=_class_name())
     return rep.select("model_name", "row_label", "precision", "recall", "f1", "support")
 
 
 def per_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = M.class_stats(M.confusion_counts(aligned_predictions(spark, data_dir)))
+    stats = M.class_stats(M.confusion_counts(aligned_predictions(spark, data_dir, fields=COUNTS)))
     return M.per_class_accuracy(stats).select(
         "model_name", F.col("label").cast("int"), "n", "n_correct", "accuracy")
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.log_loss(aligned_predictions(spark, data_dir), ["model_name"]).select("model_name", "n", "log_loss")
+    return M.log_loss(aligned_predictions(spark, data_dir, fields=PROBS), ["model_name"]).select("model_name", "n", "log_loss")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.roc_curve(aligned_predictions(spark, data_dir, ("credit",)), ["model_name"]).select(
+    return M.roc_curve(aligned_predictions(spark, data_dir, ("credit",), SCORES), ["model_name"]).select(
         "model_name", "point", "threshold", "fpr", "tpr")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.roc_auc(aligned_predictions(spark, data_dir, ("credit",)), ["model_name"]).select(
+    return M.roc_auc(aligned_predictions(spark, data_dir, ("credit",), SCORES), ["model_name"]).select(
         "model_name", "n_pos", "n_neg", "roc_auc")
 
 
 def approximate_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.approximate_roc_auc(aligned_predictions(spark, data_dir, ("credit",)), ["model_name"]).select(
+    return M.approximate_roc_auc(aligned_predictions(spark, data_dir, ("credit",), SCORES), ["model_name"]).select(
         "model_name", "n_pos", "n_neg", "roc_auc")
 
 
@@ -110,7 +119,7 @@ def model_metrics(aligned: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    board = model_metrics(aligned_predictions(spark, data_dir), read_table(spark, data_dir, "model_catalog"))
+    board = model_metrics(aligned_predictions(spark, data_dir, fields=SCORES), read_table(spark, data_dir, "model_catalog"))
     return board.select("model_name", "task", F.col("declared_order").cast("int"), "n", "accuracy", "weighted_f1",
                         "precision", "recall", "f1", "roc_auc")
 
@@ -128,7 +137,7 @@ def pick_best(board: DataFrame, group: str = "task", name: str = "model_name") -
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    board = model_metrics(aligned_predictions(spark, data_dir), read_table(spark, data_dir, "model_catalog"))
+    board = model_metrics(aligned_predictions(spark, data_dir, fields=SCORES), read_table(spark, data_dir, "model_catalog"))
     return pick_best(board).select("task", "model_name", "metric", "value")
 
 
@@ -138,7 +147,7 @@ def utc_day(ts: F.Column) -> F.Column:
 
 
 def daily_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = aligned_predictions(spark, data_dir).withColumn("day", utc_day(F.col("scored_at")))
+    a = aligned_predictions(spark, data_dir, fields=COUNTS).withColumn("day", utc_day(F.col("scored_at")))
     return M.accuracy(M.confusion_counts(a, ["model_name", "day"]), ["model_name", "day"]).select(
         "model_name", "day", "n", "n_correct", "accuracy")
 
@@ -149,7 +158,7 @@ def writer_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     so the hot writer never gathers raw rows in one task."""
     log = read_table(spark, data_dir, "prediction_log").where(F.col("task") == "digits")
     images = read_table(spark, data_dir, "digit_images").where(F.col("label").isNotNull())
-    cur = current_predictions(log, ("record_id",))
+    cur = current_predictions(log, ("record_id",), COUNTS)
     j = cur.join(images.select(F.col("image_id").alias("record_id"), "writer_id", "label"), "record_id")
     out = j.groupBy("model_name", "writer_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -164,11 +173,26 @@ def roc_auc_by_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = read_table(spark, data_dir, "credit_applications").select(
         F.col("application_id").alias("record_id"), "broker_id", F.col("creditworthy").alias("label")
     ).dropDuplicates(["record_id"]).where(F.col("label").isNotNull())
-    cur = current_predictions(log, ("record_id",)).where(F.col("score").isNotNull())
+    cur = current_predictions(log, ("record_id",), SCORES).where(F.col("score").isNotNull())
     a = cur.join(apps, "record_id")
     return M.roc_auc(a, ["model_name", "broker_id"]).select("model_name", "broker_id", "n_pos", "n_neg", "roc_auc")
 
 
+def calibration_by_model(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability of each credit model's current scores: per score decile, the
+    mean score against the observed share of class 1."""
+    a = aligned_predictions(spark, data_dir, ("credit",), SCORES)
+    return M.calibration_bins(a, ["model_name"], bins).select("model_name", "bin", "n", "mean_score", "observed_rate")
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating points of each credit model: confusion counts, precision, recall
+    and F1 when every score at or above a threshold is called class 1."""
+    a = aligned_predictions(spark, data_dir, ("credit",), SCORES)
+    return M.threshold_sweep(a, ["model_name"]).select(
+        "model_name", "threshold", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
+
+
 # SQL twins, over views named after the tables.
 
 CURRENT_ALIGNED_SQL = """
@@ -330,3 +354,21 @@ SELECT a.model_name, d.writer_id, count(*) AS n, count(*) FILTER (WHERE NOT a.co
        (count(*) FILTER (WHERE NOT a.correct))::DOUBLE / count(*) AS error_rate
 FROM aligned a JOIN digit_images d ON a.task = 'digits' AND a.record_id = d.image_id
 GROUP BY ALL""")
+
+CALIBRATION_BY_MODEL_SQL = _with_aligned("""
+SELECT model_name, greatest(0, least(9, floor(score * 10)))::INT AS bin, count(*) AS n, avg(score) AS mean_score,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM aligned WHERE task = 'credit' AND score IS NOT NULL GROUP BY ALL""")
+
+THRESHOLD_SWEEP_SQL = _with_aligned("""
+, s AS (SELECT model_name, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+        FROM aligned WHERE task = 'credit' AND score IS NOT NULL GROUP BY ALL)
+, c AS (SELECT model_name, score AS threshold,
+               sum(pos) OVER (PARTITION BY model_name ORDER BY score DESC) AS tp,
+               sum(neg) OVER (PARTITION BY model_name ORDER BY score DESC) AS fp,
+               sum(pos) OVER (PARTITION BY model_name) - sum(pos) OVER (PARTITION BY model_name ORDER BY score DESC) AS fn,
+               sum(neg) OVER (PARTITION BY model_name) - sum(neg) OVER (PARTITION BY model_name ORDER BY score DESC) AS tn
+        FROM s)
+, p AS (SELECT *, coalesce(tp::DOUBLE / nullif(tp + fp, 0), 0) AS precision,
+                  coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0) AS recall FROM c)
+SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1 FROM p""")

@@ -17,6 +17,8 @@ CASES = [
     (ev.model_leaderboard, ev.MODEL_LEADERBOARD_SQL, ["model_name"]),
     (ev.daily_model_accuracy, ev.DAILY_MODEL_ACCURACY_SQL, ["model_name", "day"]),
     (ev.writer_error_rates, ev.WRITER_ERROR_RATES_SQL, ["model_name", "writer_id"]),
+    (ev.calibration_by_model, ev.CALIBRATION_BY_MODEL_SQL, ["model_name", "bin"]),
+    (ev.threshold_sweep, ev.THRESHOLD_SWEEP_SQL, ["model_name", "threshold"]),
 ]
 
 
@@ -25,3 +27,47 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql, keys):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, data_dir), data_dir, sql, keys, tol=1e-9)
+
+
+def test_metric_examples(spark):
+    from stratum.operators import metrics as M
+    labels = [1, 1, 0, 1, 0, 0, 1, 0, 0, 0]
+    scores = [.9, .8, .8, .6, .55, .3, .3, .2, .1, .1]
+    rows = [("m", "credit", l, int(s > 0.5), s) for l, s in zip(labels, scores)]
+    df = spark.createDataFrame(rows, "model_name string, task string, label int, predicted int, score double")
+    counts = M.confusion_counts(df)
+    acc = M.accuracy(counts).first()
+    b = M.binary_metrics(counts).first()
+    auc = M.roc_auc(df).first()
+    assert acc["accuracy"] == 0.7
+    assert (b["precision"], b["recall"]) == (0.6, 0.75) and abs(b["f1"] - 2 / 3) < 1e-12
+    assert abs(auc["roc_auc"] - 5 / 6) < 1e-12
+    approx = M.approximate_roc_auc(df).first()
+    assert abs(approx["roc_auc"] - 5 / 6) < 0.002
+
+    rows = [("m", "digits", l, p, None) for l, p in zip([0, 0, 0, 1, 1, 2], [0, 0, 1, 1, 0, 1])]
+    df = spark.createDataFrame(rows, "model_name string, task string, label int, predicted int, score double")
+    counts = M.confusion_counts(df)
+    stats = M.class_stats(counts)
+    f1 = {r["cls"]: r["f1"] for r in stats.collect()}
+    assert abs(f1[0] - 2 / 3) < 1e-12 and abs(f1[1] - 0.4) < 1e-12 and f1[2] == 0
+    w = M.weighted_f1(stats).first()
+    assert abs(w["weighted_f1"] - 7 / 15) < 1e-12 and abs(w["macro_f1"] - 16 / 45) < 1e-12
+    cm = {(r["actual"], r["predicted"]): r["n"] for r in M.confusion_matrix(counts, stats).collect()}
+    assert [[cm[(a, p)] for p in range(3)] for a in range(3)] == [[2, 1, 0], [1, 1, 0], [0, 1, 0]]
+
+
+def test_auc_survives_repartition_and_skew(spark):
+    from stratum.operators import metrics as M
+    from pyspark.sql import functions as F
+    df = spark.range(5000).select(
+        F.when(F.col("id") % 3 == 0, "big").otherwise(F.concat(F.lit("m"), (F.col("id") % 7).cast("string"))).alias("model_name"),
+        F.lit("credit").alias("task"), (F.col("id") % 2).cast("int").alias("label"),
+        F.round((F.col("id") * 7919 % 1000) / 1000.0, 2).alias("score"))
+    a = {r["model_name"]: r["roc_auc"] for r in M.roc_auc(df).collect()}
+    b = {r["model_name"]: r["roc_auc"] for r in M.roc_auc(df.repartition(11)).collect()}
+    pdf = df.toPandas()
+    for m, g in pdf.groupby("model_name"):
+        pos, neg = g[g.label == 1].score.to_numpy(), g[g.label == 0].score.to_numpy()
+        want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+        assert abs(a[m] - want) < 1e-12 and abs(b[m] - want) < 1e-12
