@@ -1,0 +1,126 @@
+"""Seeded synthetic tables of any size from per-column distributions.
+
+Every value is a keyed draw on (seed, column, row id), so a table of n rows
+is the same under any partitioning and can be generated by any number of
+tasks from ``spark.range(n)``. Columns may be derived from earlier ones.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from typing import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stratum.functions.random import box_muller, keyed_uniform
+from stratum.functions.scalar import clamp
+
+
+@dataclass(frozen=True)
+class Spec:
+    """A column: ``draw(u)`` maps a function ``u(tag)`` giving keyed uniforms to a Column."""
+    name: str
+    draw: Callable[[Callable[[str], Column]], Column]
+
+
+def int_range(lo: int, hi: int) -> Callable:
+    """Uniform integer in [lo, hi)."""
+    return lambda u: (F.lit(lo) + F.floor(u("") * (hi - lo))).cast("long")
+
+
+def uniform(lo: float, hi: float) -> Callable:
+    return lambda u: F.lit(lo) + u("") * F.lit(hi - lo)
+
+
+def normal(mean: float, sd: float) -> Callable:
+    return lambda u: F.lit(mean) + F.lit(sd) * box_muller(u("a"), u("b"))
+
+
+def lognormal(mean: float, sigma: float) -> Callable:
+    return lambda u: F.exp(F.lit(mean) + F.lit(sigma) * box_muller(u("a"), u("b")))
+
+
+def beta_order_statistic(k: int, n: int) -> Callable:
+    """Beta(k, n + 1 − k) as the k-th smallest of n uniforms (Beta(2, 5) is k=2, n=6)."""
+    def draw(u):
+        xs = F.array_sort(F.array(*[u(str(i)) for i in range(n)]))
+        return F.get(xs, k - 1)
+    return draw
+
+
+def _ladder(u: Column, values: list, cdf: list[float]) -> Column:
+    out = None
+    for v, c in zip(values[:-1], cdf[:-1]):
+        out = F.when(u < F.lit(c), F.lit(v)) if out is None else out.when(u < F.lit(c), F.lit(v))
+    return out.otherwise(F.lit(values[-1])) if out is not None else F.lit(values[-1])
+
+
+def poisson(lam: float, tail: float = 1e-12) -> Callable:
+    """Inverse-CDF Poisson draw; the ladder runs until the remaining mass is below ``tail``."""
+    values, cdf, p, total, k = [], [], math.exp(-lam), 0.0, 0
+    while True:
+        total += p
+        values.append(k)
+        cdf.append(total)
+        if 1.0 - total < tail:
+            break
+        k += 1
+        p *= lam / k
+    return lambda u: _ladder(u(""), values, cdf).cast("long")
+
+
+def choice(values: list, weights: list[float] | None = None) -> Callable:
+    w = weights or [1.0] * len(values)
+    total = float(sum(w))
+    cdf, acc = [], 0.0
+    for x in w:
+        acc += x / total
+        cdf.append(acc)
+    return lambda u: _ladder(u(""), list(values), cdf)
+
+
+def synthesize_table(spark: SparkSession, n: int, specs: list[Spec], seed: int = 42,
+                     derived: list[tuple[str, Column]] = ()) -> DataFrame:
+    """``n`` rows with an ``id`` and one column per spec, then derived columns in order."""
+    df = spark.range(n)
+    for spec in specs:
+        def u(tag, name=spec.name):
+            return keyed_uniform(seed, f"{name}:{tag}", "id")
+        df = df.withColumn(spec.name, spec.draw(u))
+    for name, expr in derived:
+        df = df.withColumn(name, expr)
+    return df
+
+
+# The credit preset: columns and distributions of the scorecard workflow's applicants.
+CREDIT_SPECS = [
+    Spec("age", int_range(18, 75)),
+    Spec("income", lambda u: lognormal(10.5, 0.6)(u).cast("long")),
+    Spec("employment_years", lambda u: clamp(normal(8, 5)(u), 0.0, 45.0, truncate=True)),
+    Spec("num_credit_lines", int_range(1, 15)),
+    Spec("credit_utilisation", beta_order_statistic(2, 6)),
+    Spec("num_late_payments", poisson(1.5)),
+    Spec("num_defaults", poisson(0.3)),
+    Spec("_debt_factor", uniform(0.1, 4.0)),
+    Spec("_expense_factor", uniform(0.3, 0.9)),
+    Spec("savings", lambda u: clamp(normal(15000, 20000)(u), 0.0, None, truncate=True)),
+    Spec("loan_amount", int_range(1000, 100000)),
+    Spec("loan_duration_months", choice([12, 24, 36, 48, 60, 84])),
+    Spec("education", choice(["None", "High School", "Bachelor's", "Master's", "PhD"], [.10, .25, .40, .20, .05])),
+    Spec("employment_status", choice(["Unemployed", "Retired", "Employed", "Self-Employed"], [.10, .10, .60, .20])),
+    Spec("marital_status", choice(["Single", "Divorced", "Widowed", "Married"], [.30, .15, .05, .50])),
+]
+
+
+def synthesize_credit(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """The credit preset: inputs, then the noisy scorecard and the logistic label."""
+    from stratum.operators.features import logistic_label, scorecard
+    base = synthesize_table(spark, n, CREDIT_SPECS, seed, derived=[
+        ("total_debt", (F.col("income") * F.col("_debt_factor")).cast("long")),
+        ("monthly_expenses", (F.col("income") * F.col("_expense_factor") / 12).cast("long")),
+    ]).drop("_debt_factor", "_expense_factor")
+    scored = scorecard(base, seed=seed, key="id").withColumnRenamed("score", "credit_score").drop("raw")
+    labelled = logistic_label(scored, seed=seed, key="id").withColumnRenamed("label", "creditworthy").drop("p")
+    return labelled

@@ -1,0 +1,23 @@
+import numpy as np
+
+from stratum.operators import synthesis as SY
+
+
+def test_credit_preset_distributions(spark):
+    df = SY.synthesize_credit(spark, 20000, seed=7).toPandas()
+    assert len(df) == 20000 and df["id"].is_unique
+    assert df["age"].between(18, 74).all() and df["num_credit_lines"].between(1, 14).all()
+    assert abs(df["num_late_payments"].mean() - 1.5) < 0.05
+    assert abs(df["num_defaults"].mean() - 0.3) < 0.02
+    assert abs(df["credit_utilisation"].mean() - 2 / 7) < 0.01
+    assert abs(np.log(df["income"] + 0.5).mean() - 10.5) < 0.02
+    assert abs((df["education"] == "Bachelor's").mean() - 0.40) < 0.02
+    assert set(df["loan_duration_months"]) == {12, 24, 36, 48, 60, 84}
+    assert df["credit_score"].between(300, 850).all()
+    assert 0.35 < df["creditworthy"].mean() < 0.65
+
+
+def test_same_rows_under_any_partitioning(spark):
+    a = SY.synthesize_credit(spark, 500, seed=3).orderBy("id").collect()
+    b = SY.synthesize_credit(spark, 500, seed=3).repartition(7).orderBy("id").collect()
+    assert a == b
