@@ -21,7 +21,7 @@ from stratum.operators import models as MD
 from stratum.operators.neighbours import knn_within_class, smote
 from stratum.operators.sampling import stratified_split
 from stratum.plans.evaluation import pick_best
-from stratum.sources.storage import run_dir, write_csv
+from stratum.sources.storage import read_text, run_dir, write_csv, write_text
 from stratum.sources.tables import CREDIT_INPUTS, CREDIT_NUMERIC, SCHEMAS, applications, read_table
 
 SEED = 42
@@ -208,25 +208,22 @@ def credit_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         os.path.join(out_dir, "winner_importances"))
     scoring_model = PipelineModel(stages=[SQLTransformer(statement=FE.feature_sql(dictionary)), *models[winner].stages])
     scoring_model.write().save(os.path.join(out_dir, "winner_model"))
-    with open(os.path.join(out_dir, "winner_model", "model_name.txt"), "w") as fh:
-        fh.write(winner)
-    _WINNERS[data_dir] = os.path.join(out_dir, "winner_model")
+    write_text(spark, os.path.join(out_dir, "winner_name"), winner)
+    _WINNERS[data_dir] = out_dir
     return board.select("model", "accuracy", "precision", "recall", "f1", "roc_auc", "is_winner")
 
 
-def load_scoring_model(path: str) -> tuple[str, PipelineModel]:
-    with open(os.path.join(path, "model_name.txt")) as fh:
-        name = fh.read().strip()
-    return name, PipelineModel.load(path)
+def load_scoring_model(spark: SparkSession, path: str) -> tuple[str, PipelineModel]:
+    """The saved winner under a workflow output folder: its name and model."""
+    name = read_text(spark, os.path.join(path, "winner_name")).strip()
+    return name, PipelineModel.load(os.path.join(path, "winner_model"))
 
 
 def saved_winner(spark: SparkSession, data_dir: str) -> str:
-    """Path of a saved winning credit model for ``data_dir``; the workflow runs
-    once per session to produce it when none is saved yet."""
+    """Output folder of a credit workflow run for ``data_dir`` holding the saved
+    winner; the workflow runs once per process to produce it when none is saved yet."""
     if data_dir not in _WINNERS:
-        out = run_dir(spark, "credit_scoring_job")
-        credit_scoring_job(spark, data_dir, out).collect()
-        _WINNERS[data_dir] = os.path.join(out, "winner_model")
+        credit_scoring_job(spark, data_dir, run_dir(spark, "credit_scoring_job")).collect()
     return _WINNERS[data_dir]
 
 
@@ -248,11 +245,12 @@ def rejection_reason(dictionary) -> F.Column:
 
 def batch_scoring_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
                       out_dir: str | None = None) -> DataFrame:
-    """Score every usable application with the saved winner; write the
-    predictions table and the rejected rows with their reason."""
+    """Score every usable application with the saved winner (``model_path`` is
+    a credit workflow output folder); write the predictions table and the
+    rejected rows with their reason."""
     model_path = model_path or saved_winner(spark, data_dir)
     out_dir = out_dir or run_dir(spark, "batch_scoring_job")
-    name, model = load_scoring_model(model_path)
+    name, model = load_scoring_model(spark, model_path)
     dictionary = FE.category_dictionary(read_table(spark, data_dir, "category_ranks"))
     apps = applications(spark, data_dir).withColumn("reason", rejection_reason(dictionary))
     apps = apps.persist()

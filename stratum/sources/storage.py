@@ -31,6 +31,35 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "stratum", job, uuid.uuid4().hex)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A one-line text file written through Spark (works on shared storage)."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path).first()["value"]
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """CSV with a header and no index column. ``single_file`` is for small
     reports (one row per model) that readers expect as one file."""

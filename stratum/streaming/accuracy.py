@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stratum.operators.predictions import truth_table
 from stratum.sources.tables import read_table
+from stratum.sources.storage import exists
 from stratum.streaming.sources import stream_table
 
 STATE_SCHEMA = "scored_at long, prediction_id long, correct int"
@@ -86,6 +87,6 @@ def run_accuracy_stream(spark: SparkSession, source_dir: str, data_dir: str, wor
     q = (accuracy_changes(stream, truth).writeStream.foreachBatch(sink)
          .option("checkpointLocation", os.path.join(work_dir, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
-    if not os.path.exists(changes_path):
+    if not exists(spark, changes_path):
         return spark.createDataFrame([], "model_name string, task string, n long, n_correct long, accuracy double")
     return accuracy_table(spark, changes_path)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from stratum.sources.storage import exists
 from stratum.streaming.sources import stream_table
 
 STATE_SCHEMA = "model_name string, epochs string, last_logged long"
@@ -80,7 +81,7 @@ def run_early_stop_stream(spark: SparkSession, source_dir: str, work_dir: str, p
     q = (early_stop_updates(stream).writeStream.foreachBatch(sink).outputMode("update")
          .option("checkpointLocation", os.path.join(work_dir, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
-    if not os.path.exists(out_path):
+    if not exists(spark, out_path):
         return spark.createDataFrame([], OUT_SCHEMA)
     updates = spark.read.parquet(out_path)
     latest = updates.groupBy("run_id").agg(F.max_by(F.struct(*[c for c in updates.columns if c != "run_id"]),

@@ -17,6 +17,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.sources.storage import exists, list_names
+
 KEY = ["model_name", "record_id"]
 VERSION = re.compile(r"^v=(\d+)$")
 
@@ -30,19 +32,18 @@ def _combine(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(F.max("p").alias("p"), F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
 
 
-def versions(table_path: str) -> list[int]:
-    if not os.path.isdir(table_path):
-        return []
+def versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Committed versions of the table (a version counts once its write succeeded)."""
     out = []
-    for name in os.listdir(table_path):
+    for name in list_names(spark, table_path):
         m = VERSION.match(name)
-        if m and os.path.exists(os.path.join(table_path, name, "_SUCCESS")):
+        if m and exists(spark, os.path.join(table_path, name, "_SUCCESS")):
             out.append(int(m.group(1)))
     return sorted(out)
 
 
 def current_version(spark: SparkSession, table_path: str) -> DataFrame | None:
-    vs = versions(table_path)
+    vs = versions(spark, table_path)
     return spark.read.parquet(os.path.join(table_path, f"v={vs[-1]}")) if vs else None
 
 
@@ -52,7 +53,7 @@ def merge(spark: SparkSession, table_path: str, increment: DataFrame) -> int:
     cur = current_version(spark, table_path)
     if cur is not None:
         rows = cur.unionByName(rows)
-    vs = versions(table_path)
+    vs = versions(spark, table_path)
     nxt = (vs[-1] + 1) if vs else 0
     _combine(rows).write.mode("errorifexists").parquet(os.path.join(table_path, f"v={nxt}"))
     return nxt

@@ -80,9 +80,9 @@ def test_dataset_export_round_trip(spark, odd):
 def test_credit_workflow_and_batch_scoring(spark, sf001, scratch):
     board = cm.credit_scoring_job(spark, sf001, scratch).toPandas()
     assert set(board["model"]) == set(cm.MODEL_ORDER) and board["is_winner"].sum() == 1
-    for name in ("dataset", "leaderboard", "winner_report", "winner_importances", "winner_model"):
+    for name in ("dataset", "leaderboard", "winner_report", "winner_importances", "winner_model", "winner_name"):
         assert os.path.exists(os.path.join(scratch, name))
-    scored = cm.batch_scoring_job(spark, sf001, os.path.join(scratch, "winner_model"), os.path.join(scratch, "b"))
+    scored = cm.batch_scoring_job(spark, sf001, scratch, os.path.join(scratch, "b"))
     out = scored.toPandas()
     assert out["application_id"].is_unique
     assert ((out["score"] > 0.5).astype(int) == out["predicted"]).all()
