@@ -193,6 +193,29 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_name", "threshold", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
 
 
+def score_drift_by_month(spark: SparkSession, data_dir: str, bins: int = 10, floor: float = 1e-4) -> DataFrame:
+    """Population stability index of each credit model's current scores between
+    each UTC calendar month and the month before it (null for a model's first
+    month and after a month without scores). Shares per score decile are
+    floored at ``floor`` so an empty bin does not make the index infinite."""
+    a = aligned_predictions(spark, data_dir, ("credit",), SCORES).where(F.col("score").isNotNull())
+    month = F.trunc(utc_day(F.col("scored_at")), "month")
+    b = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    counts = a.select("model_name", month.alias("month"), b.alias("bin")).groupBy("model_name", "month", "bin").count()
+    totals = counts.groupBy("model_name", "month").agg(F.sum("count").alias("n"))
+    # The spine (model x month x bin) is small: one row per bin of every scored month.
+    spine = totals.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    shares = spine.join(counts, ["model_name", "month", "bin"], "left").select(
+        "model_name", "month", "bin", "n",
+        F.greatest(F.coalesce(F.col("count"), F.lit(0)) / F.col("n"), F.lit(floor)).alias("p"))
+    prev = shares.select("model_name", F.add_months("month", 1).alias("month"), "bin", F.col("p").alias("q"))
+    joined = shares.join(prev, ["model_name", "month", "bin"], "left")
+    psi = joined.groupBy("model_name", "month").agg(
+        F.first("n").alias("n"),
+        F.when(F.count("q") == bins, F.sum((F.col("p") - F.col("q")) * F.log(F.col("p") / F.col("q")))).alias("psi"))
+    return psi.select("model_name", "month", "n", "psi")
+
+
 # SQL twins, over views named after the tables.
 
 CURRENT_ALIGNED_SQL = """
@@ -372,3 +395,16 @@ THRESHOLD_SWEEP_SQL = _with_aligned("""
 , p AS (SELECT *, coalesce(tp::DOUBLE / nullif(tp + fp, 0), 0) AS precision,
                   coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0) AS recall FROM c)
 SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1 FROM p""")
+
+SCORE_DRIFT_BY_MONTH_SQL = _with_aligned("""
+, c AS (SELECT model_name, date_trunc('month', scored_at AT TIME ZONE 'UTC')::DATE AS month,
+               greatest(0, least(9, floor(score * 10)))::INT AS bin, count(*) AS k
+        FROM aligned WHERE task = 'credit' AND score IS NOT NULL GROUP BY ALL)
+, t AS (SELECT model_name, month, sum(k) AS n FROM c GROUP BY ALL)
+, sp AS (SELECT t.*, unnest(range(10))::INT AS bin FROM t)
+, sh AS (SELECT sp.model_name, sp.month, sp.bin, sp.n, greatest(coalesce(c.k, 0)::DOUBLE / sp.n, 1e-4) AS p
+         FROM sp LEFT JOIN c USING (model_name, month, bin))
+SELECT a.model_name, a.month, any_value(a.n) AS n,
+       CASE WHEN count(b.p) = 10 THEN sum((a.p - b.p) * ln(a.p / b.p)) END AS psi
+FROM sh a LEFT JOIN sh b ON a.model_name = b.model_name AND a.bin = b.bin AND b.month = a.month - INTERVAL 1 MONTH
+GROUP BY a.model_name, a.month""")

@@ -19,6 +19,7 @@ CASES = [
     (ev.writer_error_rates, ev.WRITER_ERROR_RATES_SQL, ["model_name", "writer_id"]),
     (ev.calibration_by_model, ev.CALIBRATION_BY_MODEL_SQL, ["model_name", "bin"]),
     (ev.threshold_sweep, ev.THRESHOLD_SWEEP_SQL, ["model_name", "threshold"]),
+    (ev.score_drift_by_month, ev.SCORE_DRIFT_BY_MONTH_SQL, ["model_name", "month"]),
 ]
 
 
