@@ -106,9 +106,10 @@ MODEL_ORDER = ["logistic", "tree", "forest", "boosted", "boosted_deep"]
 def compare_models(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Every credit model fitted on the same scaled training rows, scored on the same test rows."""
     train, test, scaler = _train_test(spark, data_dir, seed)
+    models = MD.fit_pipelines(train, CREDIT_NUMERIC, [_catalog_spec(spark, data_dir, n) for n in MODEL_ORDER], scaler)
     out = None
     for name in MODEL_ORDER:
-        model = MD.fit_pipeline(train, CREDIT_NUMERIC, _catalog_spec(spark, data_dir, name), scaler)
+        model = models[name]
         scored = MD.positive_score(model, test).select(F.lit(name).alias("model"), "application_id", "creditworthy",
                                                        "score", "predicted")
         out = scored if out is None else out.unionByName(scored)
@@ -131,11 +132,11 @@ def top_feature_importances(spark: SparkSession, data_dir: str, k: int = 15, see
     split = split_rows(rows, seed)
     train = split.where(F.col("split") == "train")
     scaler = FE.fit_scaler(train, FE.CREDIT_FEATURES)
+    names = [n for n in MODEL_ORDER if n != "logistic"]
+    models = MD.fit_pipelines(train, FE.CREDIT_FEATURES, [_catalog_spec(spark, data_dir, n) for n in names], scaler)
     out = []
-    for name in MODEL_ORDER:
-        if name == "logistic":
-            continue
-        model = MD.fit_pipeline(train, FE.CREDIT_FEATURES, _catalog_spec(spark, data_dir, name), scaler)
+    for name in names:
+        model = models[name]
         ranked = sorted(MD.feature_importances(model, FE.CREDIT_FEATURES), key=lambda t: (-t[1], t[0]))[:k]
         out += [(name, i + 1, f, v) for i, (f, v) in enumerate(ranked)]
     return spark.createDataFrame(out, "model string, rank int, feature string, importance double")
@@ -183,9 +184,10 @@ def credit_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                                F.col("creditworthy").cast("double").alias("label"),
                                *[F.get(F.col("f"), i).alias(c) for i, c in enumerate(FE.CREDIT_FEATURES)]).checkpoint()
     scaler = FE.fit_scaler(balanced, FE.CREDIT_FEATURES)
-    models, scored = {}, None
+    models = MD.fit_pipelines(balanced, FE.CREDIT_FEATURES, [_catalog_spec(spark, data_dir, n) for n in MODEL_ORDER],
+                              scaler)
+    scored = None
     for name in MODEL_ORDER:
-        models[name] = MD.fit_pipeline(balanced, FE.CREDIT_FEATURES, _catalog_spec(spark, data_dir, name), scaler)
         s = MD.positive_score(models[name], test).select(
             F.lit(name).alias("model"), "application_id", "creditworthy", "score", "predicted")
         scored = s if scored is None else scored.unionByName(s)

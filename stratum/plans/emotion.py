@@ -5,6 +5,7 @@ frames in rounds with early stopping, report and save both."""
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,10 +83,18 @@ def emotion_recognition_job(spark: SparkSession, data_dir: str, out_dir: str | N
     checked.where(~F.col("valid")).drop("features").write.parquet(os.path.join(out_dir, "quarantine"))
     split = split_clips(spark, data_dir, seed)
     names = F.array(*[F.lit(n) for n in emotion_names()])
-    rows = []
-    for name, (build, hidden) in EMOTION_MODELS.items():
+
+    def train(item):
+        build, hidden = item
         inputs = build(split)
-        result = _fit(inputs, hidden, seed)
+        return inputs, _fit(inputs, hidden, seed)
+
+    # The two models train side by side from separate threads.
+    with ThreadPoolExecutor(max_workers=len(EMOTION_MODELS)) as pool:
+        trained = dict(zip(EMOTION_MODELS, pool.map(train, EMOTION_MODELS.values())))
+    rows = []
+    for name in EMOTION_MODELS:
+        inputs, result = trained[name]
         spark.createDataFrame([(name, h["epoch"], h["loss"], h["accuracy"], h["val_loss"], h["val_accuracy"])
                                for h in result.history],
                               "model string, epoch int, loss double, accuracy double, val_loss double, "

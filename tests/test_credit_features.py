@@ -42,9 +42,8 @@ def test_ratio_example(spark):
 
 
 def test_clamp_keeps_null(spark):
-    df = spark.createDataFrame([(None,), (-1.0,), (0.5,), (2.0,)], "x double")
-    got = [r[0] for r in df.select(FE.clamp("x", 0.0, 1.0)).collect()] if hasattr(FE, "clamp") else None
     from stratum.functions.scalar import clamp
+    df = spark.createDataFrame([(None,), (-1.0,), (0.5,), (2.0,)], "x double")
     got = [r[0] for r in df.select(clamp("x", 0.0, 1.0)).collect()]
     assert got == [None, 0.0, 0.5, 1.0]
 
@@ -81,13 +80,8 @@ def test_label_draw_calibrated(spark, data_root):
 
 
 def test_draws_do_not_depend_on_partitioning(spark, sf001):
-    a = cf.logistic_label_draw(spark, sf001).orderBy("application_id").collect()
-    from stratum.sources import tables
-    orig = tables.applications
-    try:
-        tables_apps = lambda s, d: orig(s, d).repartition(17)
-        cf.applications = tables_apps
-        b = cf.logistic_label_draw(spark, sf001).orderBy("application_id").collect()
-    finally:
-        cf.applications = orig
+    from stratum.sources.tables import applications
+    apps = applications(spark, sf001)
+    a = FE.logistic_label(apps).select("application_id", "p", "label").orderBy("application_id").collect()
+    b = FE.logistic_label(apps.repartition(17)).select("application_id", "p", "label").orderBy("application_id").collect()
     assert a == b
