@@ -90,23 +90,25 @@ def box_stats(df: DataFrame, value: str | Column, by: list[str], approximate: bo
 
 def pearson_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """(col_a, col_b, r) for every ordered pair, each over rows where both are
-    non-null; a pair with a constant column gives null. One pass."""
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-            r = F.try_divide(F.covar_pop(xa, xb), F.stddev_pop(xa) * F.stddev_pop(xb))
-            aggs.append(r.alias(f"{a}|{b}"))
-    row = df.agg(*aggs)
-    pairs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = f"{a}|{b}" if i <= j else f"{b}|{a}"
-            r = F.col(f"`{key}`")
-            r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-            pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    return row.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    non-null; a pair with a constant column gives null.
+
+    Each row is unpivoted into one (pair, x, y) row per unordered pair and the
+    moments are a grouped aggregate with a map-side combine: one small,
+    code-generated aggregate instead of one very wide one.
+    """
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    cells = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                               F.col(b).cast("double").alias("y")) for a, b in pairs])
+    long_form = df.select(F.explode(cells).alias("c")).select("c.*").where(
+        F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = long_form.groupBy("a", "b").agg(
+        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r"))
+    moments = moments.withColumn("r", F.when(F.col("r").isNotNull(), F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0))))
+    mirrored = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b", "r"))).otherwise(
+        F.array(F.struct("a", "b", "r"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "r")))
+    both = moments.select(F.explode(mirrored).alias("m")).select("m.*")
+    grid = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
+    return grid.join(both.withColumnRenamed("a", "col_a").withColumnRenamed("b", "col_b"), ["col_a", "col_b"], "left")
 
 
 def completeness(df: DataFrame, nan_as_null: tuple[str, ...] = ()) -> DataFrame:

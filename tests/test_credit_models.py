@@ -80,6 +80,12 @@ def test_dataset_export_round_trip(spark, odd):
 def test_credit_workflow_and_batch_scoring(spark, sf001, scratch):
     board = cm.credit_scoring_job(spark, sf001, scratch).toPandas()
     assert set(board["model"]) == set(cm.MODEL_ORDER) and board["is_winner"].sum() == 1
+    rows, _ = cm.usable_feature_rows(spark, sf001)
+    test = cm.split_rows(rows).where(F.col("split") == "test").select("creditworthy", "credit_score").toPandas()
+    winner_auc = board[board.is_winner]["roc_auc"].iloc[0]
+    assert winner_auc >= 0.9 * _auc(test["creditworthy"], test["credit_score"])
+    best = board.assign(r=board["roc_auc"].round(4)).sort_values("r", ascending=False)
+    assert best["r"].iloc[0] == round(winner_auc, 4)
     for name in ("dataset", "leaderboard", "winner_report", "winner_importances", "winner_model", "winner_name"):
         assert os.path.exists(os.path.join(scratch, name))
     scored = cm.batch_scoring_job(spark, sf001, scratch, os.path.join(scratch, "b"))
