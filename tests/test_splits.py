@@ -26,7 +26,7 @@ def test_quotas_largest_remainder():
     assert sum(q.values()) == 3 and q == {0: 2, 1: 1, 2: 0}
 
 
-def test_reference_split_sizes(spark):
+def test_three_way_split_sizes(spark):
     for n, (test, val), want in [(960, (0.20, 0.15), (652, 116, 192)), (7188, (0.15, 0.12), (5375, 734, 1079))]:
         df = spark.range(n).withColumn("label", (F.col("id") % 8).cast("int"))
         out = SA.three_way_split(df, "label", "id", test, val, seed=3)
