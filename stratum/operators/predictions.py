@@ -20,15 +20,17 @@ from stratum.sources.tables import emotion_code
 PREDICTION_FIELDS = ["scored_at", "prediction_id", "predicted", "score", "probabilities"]
 
 
-def current_predictions(log: DataFrame, partition_keys: tuple[str, ...] = ("task", "record_id"),
+def current_predictions(log: DataFrame, partition_keys: tuple[str, ...] = (),
                         fields: tuple[str, ...] | None = None) -> DataFrame:
     """One row per (model_name, record_id): the latest score, ties to the larger id.
 
-    The log is hash-partitioned on ``partition_keys`` (by default the record
-    key the truth join uses), so the aggregate and the following join share
-    one shuffle of the log. The pair's rows are reduced with ``max`` of a
-    struct led by (scored_at, prediction_id). ``fields`` limits the carried
-    columns (the ordering keys are always kept) so the scan reads only those.
+    The pair's rows are reduced with ``max`` of a struct led by (scored_at,
+    prediction_id), with a map-side partial step, so repeated deliveries
+    collapse before the shuffle however many copies one prediction has.
+    ``partition_keys`` may name keys to hash-partition the log on first (saving
+    the later join a shuffle when copies are known to be rare). ``fields``
+    limits the carried columns (the ordering keys are always kept) so the scan
+    reads only those.
     """
     wanted = PREDICTION_FIELDS if fields is None else ["scored_at", "prediction_id", *fields]
     fields = [c for c in PREDICTION_FIELDS if c in log.columns and c in wanted]

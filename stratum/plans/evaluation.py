@@ -158,7 +158,7 @@ def writer_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     so the hot writer never gathers raw rows in one task."""
     log = read_table(spark, data_dir, "prediction_log").where(F.col("task") == "digits")
     images = read_table(spark, data_dir, "digit_images").where(F.col("label").isNotNull())
-    cur = current_predictions(log, ("record_id",), COUNTS)
+    cur = current_predictions(log, fields=COUNTS)
     j = cur.join(images.select(F.col("image_id").alias("record_id"), "writer_id", "label"), "record_id")
     out = j.groupBy("model_name", "writer_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -173,7 +173,7 @@ def roc_auc_by_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = read_table(spark, data_dir, "credit_applications").select(
         F.col("application_id").alias("record_id"), "broker_id", F.col("creditworthy").alias("label")
     ).dropDuplicates(["record_id"]).where(F.col("label").isNotNull())
-    cur = current_predictions(log, ("record_id",), SCORES).where(F.col("score").isNotNull())
+    cur = current_predictions(log, fields=SCORES).where(F.col("score").isNotNull())
     a = cur.join(apps, "record_id")
     return M.roc_auc(a, ["model_name", "broker_id"]).select("model_name", "broker_id", "n_pos", "n_neg", "roc_auc")
 

@@ -47,7 +47,7 @@ def class_exemplars(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame
 
 def model_digit_predictions(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     log = read_table(spark, data_dir, "prediction_log").where(F.col("model_name") == model)
-    cur = current_predictions(log, ("record_id",))
+    cur = current_predictions(log)
     images = read_table(spark, data_dir, "digit_images").where(F.col("label").isNotNull()).select(
         F.col("image_id").alias("record_id"), "label")
     return cur.join(images, "record_id").withColumnRenamed("record_id", "image_id")

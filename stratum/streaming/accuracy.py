@@ -5,8 +5,9 @@ it arrives in a later micro-batch. The stream is keyed by (model, record):
 ``applyInPandasWithState`` keeps each pair's current (scored_at,
 prediction_id, correct) in Spark's checkpointed state store and emits a
 signed change (−1 for the replaced prediction, +1 for the new one) only when
-the pair's current prediction changes, so a repeated delivery of a
-prediction changes nothing. Each micro-batch's changes are written to a
+the pair's current prediction changes. Repeated prediction ids are dropped
+first by a streaming de-duplication on prediction_id (its seen-key state is
+checkpointed too), so copies in later batches or after a restart add nothing. Each micro-batch's changes are written to a
 change table under its batch id (a replayed batch overwrites its own
 partition), and the accuracy table is the sum of all changes per model.
 """
@@ -54,7 +55,8 @@ def _apply_changes(key, batches, state):
 
 def accuracy_changes(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     """Signed (n, correct) changes per model from a stream of predictions."""
-    rows = predictions.join(truth, ["task", "record_id"]).select(
+    once = predictions.dropDuplicates(["prediction_id"])
+    rows = once.join(truth, ["task", "record_id"]).select(
         "model_name", "record_id", "task", "prediction_id", F.unix_micros("scored_at").alias("scored_us"),
         "predicted", "label")
     return rows.groupBy("model_name", "record_id").applyInPandasWithState(

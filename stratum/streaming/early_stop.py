@@ -62,7 +62,9 @@ def _update(key, batches, state):
 
 
 def early_stop_updates(log: DataFrame) -> DataFrame:
-    rows = log.withWatermark("logged_at", f"{LATENESS_HOURS} hours").select(
+    # Copies of a record are identical, logged_at included, so de-duplicating on
+    # (log_id, logged_at) under the watermark lets the seen-key state expire.
+    rows = log.withWatermark("logged_at", f"{LATENESS_HOURS} hours").dropDuplicates(["log_id", "logged_at"]).select(
         "run_id", "model_name", "epoch", "val_loss", "logged_at",
         (F.unix_micros("logged_at") / 1000).cast("long").alias("logged_ms"))
     return rows.groupBy("run_id").applyInPandasWithState(

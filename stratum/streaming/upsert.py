@@ -29,7 +29,9 @@ def _as_table_rows(log: DataFrame) -> DataFrame:
 
 
 def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*KEY).agg(F.max("p").alias("p"), F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
+    # collect_set merges equal id lists inside the map-side step, so repeated
+    # deliveries of one prediction never pile up in one task.
+    return rows.groupBy(*KEY).agg(F.max("p").alias("p"), F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
 
 
 def versions(spark: SparkSession, table_path: str) -> list[int]:
