@@ -22,7 +22,7 @@ from stratum.operators.neighbours import knn_within_class, smote
 from stratum.operators.sampling import stratified_split
 from stratum.plans.evaluation import pick_best
 from stratum.sources.storage import read_text, run_dir, write_csv, write_text
-from stratum.sources.tables import CREDIT_INPUTS, CREDIT_NUMERIC, SCHEMAS, applications, read_table
+from stratum.sources.tables import CREDIT_INPUTS, CREDIT_NUMERIC, applications, read_table
 
 SEED = 42
 # Saved winning models of this process, by data folder.

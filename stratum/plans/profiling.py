@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.scalar import clamp, ratio
 from stratum.operators import profile as PR
-from stratum.sources.tables import CREDIT_INPUTS, applications, canonical_emotion, read_table
+from stratum.sources.tables import applications, canonical_emotion, read_table
 
 CORRELATION_COLUMNS = ["age", "income", "employment_years", "num_credit_lines", "credit_utilisation",
                        "num_late_payments", "num_defaults", "total_debt"]

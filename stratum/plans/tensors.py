@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stratum.functions import arrays as AR
 from stratum.functions.random import keyed_uniform
 from stratum.operators import tensors as TN
-from stratum.operators.predictions import current_predictions
 from stratum.sources import ingest as IN
 from stratum.sources.storage import run_dir
 from stratum.sources.tables import read_table

@@ -1,7 +1,4 @@
-import math
-
 import pytest
-from pyspark.sql import functions as F
 
 from stratum.operators import features as FE
 from stratum.plans import credit_features as cf

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from stratum.operators import profile as PR
 from stratum.plans import profiling as pf

@@ -2,10 +2,8 @@ import os
 import time
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import functions as F
 
 from stratum.operators import features as FE
 from stratum.operators import models as MD

@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from stratum.plans import digits, emotion
 
