@@ -49,29 +49,37 @@ def _scaled(feats: DataFrame) -> DataFrame:
     return NN.to_vectors(scaled, "f", "label_id").checkpoint()
 
 
-def _fit(inputs: DataFrame, hidden: int, seed: int) -> NN.TrainingResult:
+def _fit(inputs: DataFrame, hidden: int, seed: int, rate: float) -> NN.TrainingResult:
     width = inputs.select(F.size("f")).first()[0]
     return NN.fit_with_early_stopping(inputs.where(F.col("split") == "train"),
                                       inputs.where(F.col("split") == "validation"), [width, hidden, N_CLASSES],
-                                      seed=seed)
+                                      seed=seed, rate=rate)
+
+
+# Initial gradient step of each input kind: the 1,188 sequence-summary inputs
+# overshoot at a full step (validation loss rises after the first round), so
+# that model starts smaller; the plateau rule halves either from there.
+SEQUENCE_RATE = 0.2
+MATRIX_RATE = 1.0
 
 
 def train_sequence_classifier(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     inputs = sequence_inputs(split_clips(spark, data_dir, seed))
-    result = _fit(inputs, 64, seed)
+    result = _fit(inputs, 64, seed, SEQUENCE_RATE)
     test = NN.predict_classes(result.model, inputs.where(F.col("split") == "test"))
     return test.select("clip_id", "label_id", "predicted", "probabilities")
 
 
 def fit_with_early_stopping(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    result = _fit(sequence_inputs(split_clips(spark, data_dir, seed)), 64, seed)
+    result = _fit(sequence_inputs(split_clips(spark, data_dir, seed)), 64, seed, SEQUENCE_RATE)
     return spark.createDataFrame(
         [(h["epoch"], h["loss"], h["accuracy"], h["val_loss"], h["val_accuracy"], h["is_best"]) for h in result.history],
         "epoch int, loss double, accuracy double, val_loss double, val_accuracy double, is_best boolean")
 
 
-# Emotion models in declaration order: (input builder, hidden units).
-EMOTION_MODELS = {"emotion_conv": (matrix_inputs, 256), "emotion_recurrent": (sequence_inputs, 64)}
+# Emotion models in declaration order: (input builder, hidden units, initial step).
+EMOTION_MODELS = {"emotion_conv": (matrix_inputs, 256, MATRIX_RATE),
+                  "emotion_recurrent": (sequence_inputs, 64, SEQUENCE_RATE)}
 
 
 def emotion_recognition_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -85,9 +93,9 @@ def emotion_recognition_job(spark: SparkSession, data_dir: str, out_dir: str | N
     names = F.array(*[F.lit(n) for n in emotion_names()])
 
     def train(item):
-        build, hidden = item
+        build, hidden, rate = item
         inputs = build(split)
-        return inputs, _fit(inputs, hidden, seed)
+        return inputs, _fit(inputs, hidden, seed, rate)
 
     # The two models train side by side from separate threads.
     with ThreadPoolExecutor(max_workers=len(EMOTION_MODELS)) as pool:
