@@ -15,10 +15,12 @@ from stratum.sources.tables import CREDIT_NUMERIC, applications, canonical_emoti
 
 
 def credit_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five affordability ratios per application; a null operand or zero divisor gives null."""
     return FE.ratio_features(applications(spark, data_dir)).select("application_id", *FE.RATIO_NAMES)
 
 
 def ordinal_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordinal codes of the three category columns from the category dictionary (null when unmatched)."""
     dictionary = FE.category_dictionary(read_table(spark, data_dir, "category_ranks"))
     out = FE.ordinal_encode(applications(spark, data_dir), dictionary)
     return out.select("application_id", "education_num", "employment_num", "marital_num")
@@ -35,6 +37,7 @@ def label_codes(df: DataFrame, label: str = "label") -> DataFrame:
 
 
 def emotion_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alphabetical integer code of each clip's canonical emotion among those present, and the name decoded back."""
     clips = read_table(spark, data_dir, "speech_clips").select("clip_id", canonical_emotion("emotion").alias("label"))
     codes = label_codes(clips)
     encoded = clips.join(F.broadcast(codes), "label", "left")
@@ -43,28 +46,33 @@ def emotion_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clamp_credit_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Utilisation, years employed, savings and debt-to-income clamped to their valid ranges, nulls kept."""
     return FE.clamp_credit_values(applications(spark, data_dir)).select(
         "application_id", "credit_utilisation", "employment_years", "savings", "debt_to_income")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """z-scores of the 13 numeric inputs with mean and population spread of the labelled applications."""
     rows = FE.complete_rows(applications(spark, data_dir), CREDIT_NUMERIC)
     scaler = FE.fit_scaler(rows.where(F.col("creditworthy").isNotNull()), CREDIT_NUMERIC)
     return scaler.transform(rows).select("application_id", *CREDIT_NUMERIC)
 
 
 def assemble_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13 numeric inputs as one double array per labelled, complete application, with its label."""
     rows = FE.complete_rows(applications(spark, data_dir), CREDIT_NUMERIC + ["creditworthy"])
     return rows.select("application_id", FE.feature_array(CREDIT_NUMERIC).alias("features"),
                        F.col("creditworthy").alias("label"))
 
 
 def class_slice(spark: SparkSession, data_dir: str, classes: tuple[int, ...] = (0,)) -> DataFrame:
+    """Applications of the given classes with their score and debt-to-income ratio."""
     rows = applications(spark, data_dir).where(F.col("creditworthy").isin(list(classes)))
     return FE.ratio_features(rows).select("application_id", "creditworthy", "credit_score", "debt_to_income")
 
 
 def global_stats_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-table maxima of income, savings and debt and the exact median score on every application."""
     apps = applications(spark, data_dir)
     maxima = apps.agg(F.max("income").alias("max_income"), F.max("savings").alias("max_savings"),
                       F.max("total_debt").alias("max_total_debt"))
@@ -75,15 +83,18 @@ def global_stats_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_scorecard(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The noisy scorecard score of every application with the eight scorecard inputs."""
     return FE.scorecard(applications(spark, data_dir), seed=seed).select("application_id", "raw", "score")
 
 
 def logistic_label_draw(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A stand-in creditworthiness label drawn from a logistic of the score around its exact median."""
     return FE.logistic_label(applications(spark, data_dir), seed=seed).select("application_id", "p", "label")
 
 
 def score_with_fixed_weights(spark: SparkSession, data_dir: str, weights: dict[str, float] | None = None,
                              intercept: float | None = None) -> DataFrame:
+    """Margin, probability and class of a given linear credit model for every complete application."""
     w = weights or FE.FIXED_WEIGHTS
     b = FE.FIXED_INTERCEPT if intercept is None else intercept
     return FE.score_linear(applications(spark, data_dir), w, b).select(

@@ -36,6 +36,7 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_job(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
+    """Five nearest same-class applications by unscaled Euclidean distance, exactly or approximately."""
     rows = labelled_rows(spark, data_dir).select("application_id", "creditworthy",
                                                  FE.feature_array(CREDIT_NUMERIC).alias("features"))
     out = knn_within_class(rows, "application_id", "creditworthy", "features", len(CREDIT_NUMERIC), 5, exact=exact)
@@ -43,14 +44,17 @@ def knn_job(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame
 
 
 def knn_within_class_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact five nearest same-class applications of every labelled application."""
     return knn_job(spark, data_dir, exact=True)
 
 
 def approximate_knn_within_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate five nearest same-class applications (own and adjacent stripes only)."""
     return knn_job(spark, data_dir, exact=False)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Labelled applications plus SMOTE rows raising every smaller class to the largest class's count."""
     rows = labelled_rows(spark, data_dir).select("application_id", "creditworthy",
                                                  FE.feature_array(CREDIT_NUMERIC).alias("features"))
     return smote(rows, "application_id", "creditworthy", "features", len(CREDIT_NUMERIC), 5, seed)
@@ -75,28 +79,34 @@ def _catalog_spec(spark: SparkSession, data_dir: str, name: str) -> MD.ModelSpec
 
 
 def train_and_score(spark: SparkSession, data_dir: str, name: str, seed: int = SEED) -> DataFrame:
+    """Fit one catalog credit model on the scaled training part and score the test part."""
     train, test, scaler = _train_test(spark, data_dir, seed)
     model = MD.fit_pipeline(train, CREDIT_NUMERIC, _catalog_spec(spark, data_dir, name), scaler)
     return MD.positive_score(model, test).select("application_id", "creditworthy", "score", "predicted")
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2-regularised logistic regression (C = 1) on standardised inputs; test-part scores."""
     return train_and_score(spark, data_dir, "logistic")
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth-8 Gini tree; test-part scores are leaf class-1 shares."""
     return train_and_score(spark, data_dir, "tree")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """200 bootstrapped Gini trees of depth 10 with square-root feature sampling; test-part scores."""
     return train_and_score(spark, data_dir, "forest")
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted trees, 150 rounds of depth 5 at rate 0.05; test-part scores."""
     return train_and_score(spark, data_dir, "boosted")
 
 
 def train_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The larger boosted preset, 200 rounds of depth 6 at rate 0.05; test-part scores."""
     return train_and_score(spark, data_dir, "boosted_deep")
 
 
@@ -128,6 +138,7 @@ def usable_feature_rows(spark: SparkSession, data_dir: str, labelled: bool = Tru
 
 
 def top_feature_importances(spark: SparkSession, data_dir: str, k: int = 15, seed: int = SEED) -> DataFrame:
+    """The fifteen largest impurity importances of each tree-based credit model, by feature name."""
     rows, _ = usable_feature_rows(spark, data_dir)
     split = split_rows(rows, seed)
     train = split.where(F.col("split") == "train")
@@ -143,6 +154,7 @@ def top_feature_importances(spark: SparkSession, data_dir: str, k: int = 15, see
 
 
 def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and reload a logistic model and compare both models' scores on every training row."""
     rows = labelled_rows(spark, data_dir)
     model = MD.fit_pipeline(rows, CREDIT_NUMERIC, _catalog_spec(spark, data_dir, "logistic"))
     path = os.path.join(run_dir(spark, "model_save_and_reload"), "model")
@@ -230,12 +242,14 @@ def saved_winner(spark: SparkSession, data_dir: str) -> str:
 
 
 def score_applications(model_name: str, model: PipelineModel, apps: DataFrame) -> DataFrame:
+    """Class, class-1 probability and probability pair of applications under a fitted model."""
     scored = MD.positive_score(model, apps)
     return scored.select("application_id", F.lit(model_name).alias("model"), "predicted", "score",
                          F.array(F.lit(1.0) - F.col("score"), F.col("score")).alias("probabilities"))
 
 
 def rejection_reason(dictionary) -> F.Column:
+    """Why an application cannot be scored: the first missing input, unmatched category or zero duration."""
     checks = [(f"missing_{c}", F.col(c).isNull()) for c in CREDIT_INPUTS]
     checks += [(f"unmatched_{a}", FE.category_rank(dictionary, a).isNull()) for a in FE.RANK_COLUMNS]
     checks += [("zero_duration", F.col("loan_duration_months") <= 0)]

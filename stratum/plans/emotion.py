@@ -27,6 +27,7 @@ KEEP = ["clip_id", "label_id", "split"]
 
 
 def split_clips(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Valid clips with a stratified 20% test and 15%-of-the-rest validation split."""
     clips = IN.valid_clips(read_table(spark, data_dir, "speech_clips"))
     shared_dir(spark)
     return SA.three_way_split(clips, "label_id", "clip_id", 0.20, 0.15, seed).checkpoint()
@@ -39,6 +40,7 @@ def sequence_inputs(split: DataFrame) -> DataFrame:
 
 
 def matrix_inputs(split: DataFrame) -> DataFrame:
+    """Filter-bank region means of each clip's matrix, standardised with training statistics."""
     feats = NN.matrix_features(split, KEEP, "features", SHAPE, BANDS, SEGMENTS)
     return _scaled(feats)
 
@@ -64,6 +66,7 @@ MATRIX_RATE = 1.0
 
 
 def train_sequence_classifier(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Emotion classifier on each clip's frame sequence; test-clip class and probabilities."""
     inputs = sequence_inputs(split_clips(spark, data_dir, seed))
     result = _fit(inputs, 64, seed, SEQUENCE_RATE)
     test = NN.predict_classes(result.model, inputs.where(F.col("split") == "test"))
@@ -71,6 +74,7 @@ def train_sequence_classifier(spark: SparkSession, data_dir: str, seed: int = SE
 
 
 def fit_with_early_stopping(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Per-round training and validation loss and accuracy of the sequence model, best round flagged."""
     result = _fit(sequence_inputs(split_clips(spark, data_dir, seed)), 64, seed, SEQUENCE_RATE)
     return spark.createDataFrame(
         [(h["epoch"], h["loss"], h["accuracy"], h["val_loss"], h["val_accuracy"], h["is_best"]) for h in result.history],

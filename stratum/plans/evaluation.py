@@ -40,27 +40,32 @@ def aligned_predictions(spark: SparkSession, data_dir: str, tasks: tuple[str, ..
 
 
 def align_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current prediction with its record's true class and a right-or-wrong flag."""
     a = aligned_predictions(spark, data_dir, fields=COUNTS)
     return a.select("prediction_id", "model_name", "task", "record_id", "label", "predicted", "correct")
 
 
 def accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of correct current predictions of every deployed model."""
     counts = M.confusion_counts(aligned_predictions(spark, data_dir, fields=COUNTS))
     return M.accuracy(counts).select("model_name", "task", "n", "n_correct", "accuracy")
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision, recall and F1 of class 1 for every credit model."""
     counts = M.confusion_counts(aligned_predictions(spark, data_dir, ("credit",), COUNTS), ["model_name"])
     return M.binary_metrics(counts, ["model_name"]).select(
         "model_name", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-weighted and macro F1 of every deployed model."""
     stats = M.class_stats(M.confusion_counts(aligned_predictions(spark, data_dir, fields=COUNTS)))
     return M.weighted_f1(stats).select("model_name", "task", "weighted_f1", "macro_f1")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense confusion counts of every deployed model over the classes it has seen, zeros included."""
     counts = M.confusion_counts(aligned_predictions(spark, data_dir, fields=COUNTS), ["model_name"])
     stats = M.class_stats(counts, ["model_name"])
     return M.confusion_matrix(counts, stats, ["model_name"]).select(
@@ -73,32 +78,38 @@ def _class_name() -> F.Column:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support with accuracy, macro and weighted rows."""
     stats = M.class_stats(M.confusion_counts(aligned_predictions(spark, data_dir, fields=COUNTS)))
     rep = M.classification_report(stats, class_names=_class_name())
     return rep.select("model_name", "row_label", "precision", "recall", "f1", "support")
 
 
 def per_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of every true class of every deployed model."""
     stats = M.class_stats(M.confusion_counts(aligned_predictions(spark, data_dir, fields=COUNTS)))
     return M.per_class_accuracy(stats).select(
         "model_name", F.col("label").cast("int"), "n", "n_correct", "accuracy")
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean negative log probability of the true class of every deployed model."""
     return M.log_loss(aligned_predictions(spark, data_dir, fields=PROBS), ["model_name"]).select("model_name", "n", "log_loss")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of every credit model: the origin and one point per distinct score, collinear points dropped."""
     return M.roc_curve(aligned_predictions(spark, data_dir, ("credit",), SCORES), ["model_name"]).select(
         "model_name", "point", "threshold", "fpr", "tpr")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of every credit model, ties counting half."""
     return M.roc_auc(aligned_predictions(spark, data_dir, ("credit",), SCORES), ["model_name"]).select(
         "model_name", "n_pos", "n_neg", "roc_auc")
 
 
 def approximate_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC of every credit model within 0.002, from bounded score bins."""
     return M.approximate_roc_auc(aligned_predictions(spark, data_dir, ("credit",), SCORES), ["model_name"]).select(
         "model_name", "n_pos", "n_neg", "roc_auc")
 
@@ -119,6 +130,7 @@ def model_metrics(aligned: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline metrics of every deployed model with its declared order."""
     board = model_metrics(aligned_predictions(spark, data_dir, fields=SCORES), read_table(spark, data_dir, "model_catalog"))
     return board.select("model_name", "task", F.col("declared_order").cast("int"), "n", "accuracy", "weighted_f1",
                         "precision", "recall", "f1", "roc_auc")
@@ -137,6 +149,7 @@ def pick_best(board: DataFrame, group: str = "task", name: str = "model_name") -
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's winner: credit by AUC rounded to 4 places, others by accuracy, ties to the first declared."""
     board = model_metrics(aligned_predictions(spark, data_dir, fields=SCORES), read_table(spark, data_dir, "model_catalog"))
     return pick_best(board).select("task", "model_name", "metric", "value")
 
@@ -147,6 +160,7 @@ def utc_day(ts: F.Column) -> F.Column:
 
 
 def daily_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of every deployed model for each UTC day it scored."""
     a = aligned_predictions(spark, data_dir, fields=COUNTS).withColumn("day", utc_day(F.col("scored_at")))
     return M.accuracy(M.confusion_counts(a, ["model_name", "day"]), ["model_name", "day"]).select(
         "model_name", "day", "n", "n_correct", "accuracy")

@@ -30,6 +30,7 @@ def labelled_image() -> F.Column:
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each class of the credit, emotion and digit data."""
     credit = applications(spark, data_dir).select(F.lit("credit").alias("task"),
                                                   F.col("creditworthy").cast("string").alias("c"))
     clips = read_table(spark, data_dir, "speech_clips").select(F.lit("emotion").alias("task"),
@@ -41,6 +42,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, feature width and number of classes of each task's clean labelled data."""
     credit = applications(spark, data_dir).where(F.col("creditworthy").isNotNull()).select(
         F.lit("credit").alias("task"), F.lit(16).alias("feature_width"), F.col("creditworthy").cast("string").alias("c"))
     clips = read_table(spark, data_dir, "speech_clips").where(valid_clip()).select(
@@ -54,10 +56,12 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
+    """Equal-width histogram of income in 40 bins, empty bins included."""
     return PR.histogram(applications(spark, data_dir), "income", bins).select("bin", "lower", "upper", "n")
 
 
 def score_histogram_by_class(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """Equal-width histogram of credit score in 30 bins per class, each over its own range."""
     rows = applications(spark, data_dir).where(F.col("creditworthy").isNotNull())
     return PR.histogram(rows, "credit_score", bins, ["creditworthy"]).select("creditworthy", "bin", "lower", "upper", "n")
 
@@ -72,14 +76,17 @@ BOX_COLUMNS = ["creditworthy", "n", "q1", "median", "q3", "lower_whisker", "uppe
 
 
 def debt_to_income_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact box-plot statistics of the clamped debt-to-income ratio per class."""
     return PR.box_stats(_clamped_dti(spark, data_dir), "v", ["creditworthy"]).select(*BOX_COLUMNS)
 
 
 def approximate_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics per class with approximate quartiles for very large tables."""
     return PR.box_stats(_clamped_dti(spark, data_dir), "v", ["creditworthy"], approximate=True).select(*BOX_COLUMNS)
 
 
 def late_payments_crosstab(spark: SparkSession, data_dir: str, max_row: int = 8) -> DataFrame:
+    """Applications by number of late payments (up to 8) and class."""
     rows = applications(spark, data_dir).where(
         F.col("creditworthy").isNotNull() & F.col("num_late_payments").isNotNull()
         & (F.col("num_late_payments") <= max_row))
@@ -89,10 +96,12 @@ def late_payments_crosstab(spark: SparkSession, data_dir: str, max_row: int = 8)
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of the first eight numeric inputs."""
     return PR.pearson_matrix(applications(spark, data_dir), CORRELATION_COLUMNS)
 
 
 def broker_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class balance of labelled applications per broker, direct applications as one group."""
     rows = applications(spark, data_dir).where(F.col("creditworthy").isNotNull())
     out = rows.groupBy("broker_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -101,6 +110,7 @@ def broker_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def application_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-column nulls and distinct values of the applications, and repeated deliveries."""
     raw = read_table(spark, data_dir, "credit_applications")
     apps = applications(spark, data_dir)
     comp = PR.completeness(apps, nan_as_null=("credit_utilisation",))

@@ -15,11 +15,13 @@ DIGIT_VARIANTS = 4
 
 
 def stratified_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 42) -> DataFrame:
+    """Exact stratified 80/20 train/test split of labelled applications."""
     rows = applications(spark, data_dir).where(F.col("creditworthy").isNotNull()).select("application_id", "creditworthy")
     return SA.stratified_split(rows, "creditworthy", "application_id", test, seed)
 
 
 def three_way_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Exact stratified train/validation/test split of valid clips."""
     clips = valid_clips(read_table(spark, data_dir, "speech_clips")).select("clip_id", "label_id")
     return SA.three_way_split(clips, "label_id", "clip_id", 0.20, 0.15, seed).select("clip_id", "label_id", "split")
 
@@ -33,11 +35,13 @@ def grouped_three_way_split(spark: SparkSession, data_dir: str, seed: int = 42)
 
 
 def sample_n_rows(spark: SparkSession, data_dir: str, n: int = 16, seed: int = 77) -> DataFrame:
+    """Exactly n labelled digit images drawn uniformly without replacement."""
     images = read_table(spark, data_dir, "digit_images").where(F.col("label").isNotNull()).select("image_id", "label")
     return SA.sample_n(images, n, seed, "image_id")
 
 
 def class_exemplars(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """The first valid images of each digit class by lowest image_id."""
     images = read_table(spark, data_dir, "digit_images")
     ok = (F.col("label").between(0, 9) & (F.col("height") == 8) & (F.col("width") == 8)
           & (F.size("pixels") == 64) & F.forall("pixels", lambda x: x.isNotNull()))
@@ -46,6 +50,7 @@ def class_exemplars(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame
 
 
 def model_digit_predictions(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    """A digit model's current predictions joined to the labelled images."""
     log = read_table(spark, data_dir, "prediction_log").where(F.col("model_name") == model)
     cur = current_predictions(log)
     images = read_table(spark, data_dir, "digit_images").where(F.col("label").isNotNull()).select(
@@ -54,6 +59,7 @@ def model_digit_predictions(spark: SparkSession, data_dir: str, model: str) -> D
 
 
 def misclassified_rows(spark: SparkSession, data_dir: str, model: str = "digit_conv_deep", n: int = 20) -> DataFrame:
+    """The first twenty images a digit model gets wrong, with its confidence."""
     wrong = model_digit_predictions(spark, data_dir, model).where(F.col("predicted") != F.col("label"))
     first = wrong.orderBy("image_id").limit(n)
     # ``first`` holds at most n rows, so numbering them in one task is cheap.
@@ -63,6 +69,7 @@ def misclassified_rows(spark: SparkSession, data_dir: str, model: str = "digit_c
 
 def spot_check(spark: SparkSession, data_dir: str, model: str = "digit_conv_deep", n: int = 16,
                seed: int = 77) -> DataFrame:
+    """A seeded uniform sample of a digit model's labelled predictions with a right-or-wrong flag."""
     preds = model_digit_predictions(spark, data_dir, model)
     picked = SA.sample_n(preds, n, seed, "image_id", tag="spot_check")
     return picked.select("image_id", "label", "predicted", (F.col("predicted") == F.col("label")).alias("correct"))

@@ -31,6 +31,7 @@ def speech_clip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digit_image_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate digit images, write the clean table and the quarantine, return both."""
     return _ingest(spark, IN.validate_digits(read_table(spark, data_dir, "digit_images")), "digit_image_ingest")
 
 
@@ -41,11 +42,13 @@ def _shaped_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reshape_digit_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images as 8 × 8 × 1 nested arrays and as flat vectors."""
     images = _shaped_digits(spark, data_dir)
     return images.select("image_id", AR.to_grid("pixels", 8, 8, 1).alias("grid"), F.col("pixels").alias("flat"))
 
 
 def transpose_speech_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient-by-frame matrices turned into frame-by-coefficient order."""
     clips = read_table(spark, data_dir, "speech_clips").where(
         F.col("features").isNotNull() & (F.col("n_coeffs") == 132)
         & (F.size("features") == F.col("n_coeffs") * F.col("n_frames")))
@@ -53,6 +56,7 @@ def transpose_speech_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resize_digit_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid images enlarged to 28 × 28 by cubic B-spline interpolation with aligned corners."""
     images = IN.valid_digits(read_table(spark, data_dir, "digit_images"))
     return TN.resize_images(images, ["image_id", "label"], "pixels", (8, 8), (28, 28), "pixels28")
 
@@ -67,11 +71,13 @@ def normalize_by_max(df: DataFrame, col: str) -> DataFrame:
 
 
 def normalize_pixels_by_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pixels divided by the largest pixel of the whole valid image set."""
     images = _shaped_digits(spark, data_dir).where(~F.exists("pixels", lambda x: x.isNull() | F.isnan(x)))
     return normalize_by_max(images, "pixels").select("image_id", "data_max", "pixels")
 
 
 def noisy_image_copy(spark: SparkSession, data_dir: str, sigma: float = 0.05, seed: int = 42) -> DataFrame:
+    """One keyed Gaussian-noise copy of every valid image, clamped to [0, 1]."""
     images = IN.valid_digits(read_table(spark, data_dir, "digit_images"))
     noisy = TN.add_noise(F.col("pixels"), sigma, seed, "image_id", F.lit(1), scale=1 / 16)
     return images.select("image_id", F.lit(sigma).alias("sigma"), noisy.alias("pixels"))
@@ -88,12 +94,14 @@ def augment(df: DataFrame, col: str, key: str, sigmas: list[float], seed: int, s
 
 
 def augment_noisy_copies(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The clean image and three noisy copies of set noise levels per valid image."""
     images = IN.valid_digits(read_table(spark, data_dir, "digit_images"))
     out = augment(images, "pixels", "image_id", NOISE_SIGMAS, seed, scale=1 / 16)
     return out.select("image_id", F.col("variant").cast("int"), "label", "pixels")
 
 
 def speech_band_gain(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The first two feature bands of each valid clip scaled by a class gain and a keyed random gain."""
     clips = IN.valid_clips(read_table(spark, data_dir, "speech_clips"))
     clips = clips.withColumns({
         "gain_low": F.lit(1.0) + F.lit(0.1) * F.col("label_id"),
@@ -104,6 +112,7 @@ def speech_band_gain(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 
 def argmax_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of each logged probability vector (first maximum) and whether it agrees with the log."""
     log = read_table(spark, data_dir, "prediction_log").where(
         F.col("probabilities").isNotNull() & (F.size("probabilities") > 0)).dropDuplicates(["prediction_id"])
     return log.select("prediction_id", "model_name", "task", AR.argmax("probabilities").alias("argmax_class"),
@@ -111,11 +120,13 @@ def argmax_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conv_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fixed bank of two 3 × 3 filters with ReLU over every valid image, channel last."""
     images = IN.valid_digits(read_table(spark, data_dir, "digit_images"))
     return TN.conv_feature_maps(images, ["image_id"], "pixels", (8, 8), "maps", scale=1 / 16)
 
 
 def pool_digit_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2 × 2 max pooling and the global mean of every valid image."""
     images = _shaped_digits(spark, data_dir).where(~F.exists("pixels", lambda x: x.isNull() | F.isnan(x)))
     return images.select("image_id", AR.max_pool2("pixels", 8, 8).alias("pooled"),
                          AR.array_mean("pixels").alias("global_mean"))
@@ -128,11 +139,13 @@ def _clean_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature band of the speech matrices standardised over all valid clips."""
     clips = _clean_matrices(spark, data_dir).select("clip_id", "features")
     return TN.band_standardize(clips, "features", SPEECH_BANDS)
 
 
 def sequence_summary_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine summary values per coefficient track of every valid clip."""
     clips = _clean_matrices(spark, data_dir).select("clip_id", "features")
     return TN.sequence_features(clips, ["clip_id"], "features", (132, 100), "summary")
 

@@ -9,18 +9,22 @@ from stratum.sources.tables import training_log
 
 
 def training_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: epochs logged, best validation accuracy and its epoch, final losses."""
     return H.run_summary(training_log(spark, data_dir))
 
 
 def training_curves_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four learning curves of every run, one value per row."""
     return H.curves_long(training_log(spark, data_dir))
 
 
 def early_stop_points(spark: SparkSession, data_dir: str, patience: int = 8) -> DataFrame:
+    """Per run: the epoch early stopping with patience 8 would stop at, and the best epoch before it."""
     return H.early_stop_points(training_log(spark, data_dir), patience)
 
 
 def plateau_lr_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and epoch: the learning rate after halving on four-epoch validation plateaus."""
     return H.plateau_schedule(training_log(spark, data_dir))
 
 
