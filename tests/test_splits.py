@@ -79,3 +79,11 @@ def test_exemplars_and_errors(spark, sf001):
     assert [r["image_id"] for r in mis] == sorted(r["image_id"] for r in mis)
     spot = sp.spot_check(spark, sf001).collect()
     assert len(spot) == 16
+
+
+def test_grouped_split_sizes_of_1797_images(spark):
+    images = spark.range(1797).withColumn("label", (F.col("id") % 10).cast("int")).withColumnRenamed("id", "image_id")
+    rows = images.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(3))))
+    out = SA.grouped_three_way_split(rows, "image_id", "label", 0.15, 0.12, seed=11)
+    got = {r["split"]: r["count"] for r in out.groupBy("split").count().collect()}
+    assert (got["train"], got["validation"], got["test"]) == (5372, 736, 1080)
