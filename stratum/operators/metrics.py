@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.ranking import add_range_buckets, join_on_keys, row_numbers, running_sums, BUCKET
+from stratum.functions.ranking import (BUCKET, DEFAULT_ROWS_PER_BUCKET, add_range_buckets, join_on_keys, row_numbers,
+                                      running_sums)
 from stratum.functions.scalar import safe_share
 
 BY = ["model_name", "task"]
@@ -155,13 +156,14 @@ def score_counts(aligned: DataFrame, by: list[str], positive: int = 1) -> DataFr
     )
 
 
-def roc_auc(aligned: DataFrame, by: list[str] = BY, positive: int = 1) -> DataFrame:
+def roc_auc(aligned: DataFrame, by: list[str] = BY, positive: int = 1,
+            rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Exact AUC per group: share of positive-negative pairs ordered correctly, ties half.
 
     Null when a group lacks either class. The running count of negatives below
     each score comes from range-bucketed running sums, exact at any size.
     """
-    sc = add_range_buckets(score_counts(aligned, by, positive), by, "score")
+    sc = add_range_buckets(score_counts(aligned, by, positive), by, "score", rows_per_bucket)
     sc = running_sums(sc, by, [F.col("score").asc()], {"neg_le": F.col("neg")})
     pairs = F.col("pos").cast("double") * (F.col("neg_le") - F.col("neg") + F.col("neg") / F.lit(2.0))
     out = sc.groupBy(*by).agg(
@@ -209,7 +211,8 @@ def approximate_roc_auc(
     return out.select(*by, "n_pos", "n_neg", "roc_auc")
 
 
-def roc_curve(aligned: DataFrame, by: list[str] = BY, positive: int = 1, drop_intermediate: bool = True) -> DataFrame:
+def roc_curve(aligned: DataFrame, by: list[str] = BY, positive: int = 1, drop_intermediate: bool = True,
+              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """ROC points per group: the origin, then one point per distinct score, descending.
 
     Groups lacking either class are left out. With ``drop_intermediate`` an
@@ -220,7 +223,7 @@ def roc_curve(aligned: DataFrame, by: list[str] = BY, positive: int = 1, drop_in
     totals = sc.groupBy(*by).agg(F.sum("pos").alias("_tot_pos"), F.sum("neg").alias("_tot_neg")).where(
         (F.col("_tot_pos") > 0) & (F.col("_tot_neg") > 0))
     sc = join_on_keys(sc, totals, by)
-    sc = add_range_buckets(sc, by, "score", descending=True)
+    sc = add_range_buckets(sc, by, "score", rows_per_bucket, descending=True)
     sc = running_sums(sc, by, [F.col("score").desc()], {"tp": F.col("pos"), "fp": F.col("neg")})
     if drop_intermediate:
         w = Window.partitionBy(*by, BUCKET).orderBy(F.col("score").desc())
@@ -234,7 +237,7 @@ def roc_curve(aligned: DataFrame, by: list[str] = BY, positive: int = 1, drop_in
         drop = nneg.isNotNull() & (F.col("neg") == nneg) & (F.col("pos") == npos)
         sc = sc.where(~drop).drop("_nneg", "_npos", "_next_head")
     sc = sc.drop(BUCKET)
-    pts = row_numbers(sc, by, "score", [], name="point", descending=True)
+    pts = row_numbers(sc, by, "score", [], name="point", descending=True, rows_per_bucket=rows_per_bucket)
     pts = pts.select(*by, F.col("point").cast("int").alias("point"), F.col("score").alias("threshold"),
                      (F.col("fp") / F.col("_tot_neg")).alias("fpr"), (F.col("tp") / F.col("_tot_pos")).alias("tpr"))
     origin = totals.select(*by, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),

@@ -72,3 +72,47 @@ def test_auc_survives_repartition_and_skew(spark):
         pos, neg = g[g.label == 1].score.to_numpy(), g[g.label == 0].score.to_numpy()
         want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
         assert abs(a[m] - want) < 1e-12 and abs(b[m] - want) < 1e-12
+
+
+def _brute_roc(labels, scores):
+    pts = [(None, 0.0, 0.0)]
+    P, N = sum(labels), len(labels) - sum(labels)
+    steps = []
+    for s in sorted(set(scores), reverse=True):
+        pos = sum(1 for l, x in zip(labels, scores) if x == s and l == 1)
+        neg = sum(1 for l, x in zip(labels, scores) if x == s and l == 0)
+        steps.append((s, pos, neg))
+    kept, tp, fp = [], 0, 0
+    for i, (s, pos, neg) in enumerate(steps):
+        tp, fp = tp + pos, fp + neg
+        last = i == len(steps) - 1
+        if not last and (neg, pos) == (steps[i + 1][2], steps[i + 1][1]):
+            continue
+        kept.append((s, fp / N, tp / P))
+    return pts + kept
+
+
+def test_roc_curve_across_many_buckets(spark):
+    import random
+    from stratum.operators import metrics as M
+    rnd = random.Random(4)
+    rows = []
+    for model in ("a", "b"):
+        for _ in range(300):
+            s = round(rnd.random(), 2)
+            rows.append((model, "credit", int(rnd.random() < s), 0, s))
+    # Runs of equal steps so that collinear points fall on bucket edges too.
+    for i in range(40):
+        rows += [("c", "credit", 1, 0, 1.0 - i / 100), ("c", "credit", 0, 0, 1.0 - i / 100)]
+    df = spark.createDataFrame(rows, "model_name string, task string, label int, predicted int, score double")
+    for rpb in (3, 7, 1000):
+        got = M.roc_curve(df, ["model_name"], rows_per_bucket=rpb).collect()
+        for model in ("a", "b", "c"):
+            want = _brute_roc([r[2] for r in rows if r[0] == model], [r[4] for r in rows if r[0] == model])
+            mine = sorted((r["point"], r["threshold"], r["fpr"], r["tpr"]) for r in got if r["model_name"] == model)
+            assert [p for p, *_ in mine] == list(range(len(want)))
+            for (p, t, f, tt), (wt, wf, wtt) in zip(mine, want):
+                assert t == wt and abs(f - wf) < 1e-12 and abs(tt - wtt) < 1e-12
+        auc = {r["model_name"]: r["roc_auc"] for r in M.roc_auc(df, ["model_name"], rows_per_bucket=rpb).collect()}
+        base = {r["model_name"]: r["roc_auc"] for r in M.roc_auc(df, ["model_name"]).collect()}
+        assert all(abs(auc[m] - base[m]) < 1e-12 for m in base)
