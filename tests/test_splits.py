@@ -87,3 +87,11 @@ def test_grouped_split_sizes_of_1797_images(spark):
     out = SA.grouped_three_way_split(rows, "image_id", "label", 0.15, 0.12, seed=11)
     got = {r["split"]: r["count"] for r in out.groupBy("split").count().collect()}
     assert (got["train"], got["validation"], got["test"]) == (5372, 736, 1080)
+
+
+def test_split_is_identical_with_many_rank_buckets(spark, monkeypatch):
+    df = spark.range(2000).withColumn("label", (F.col("id") % 3).cast("int"))
+    one = sorted(SA.stratified_split(df, "label", "id", 0.3, seed=2).collect())
+    monkeypatch.setattr(SA, "ROWS_PER_BUCKET", 7)
+    many = sorted(SA.stratified_split(df, "label", "id", 0.3, seed=2).collect())
+    assert one == many
