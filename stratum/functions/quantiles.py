@@ -12,17 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions.ranking import add_range_buckets, join_on_keys, running_sums
+from stratum.functions.ranking import DEFAULT_ROWS_PER_BUCKET, add_range_buckets, join_on_keys, running_sums
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: list[str] | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: list[str] | None = None,
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Linear-interpolation quantiles (position p·(n-1)) of non-null ``value`` per group.
 
     Returns one row per group with ``n`` and a column per entry of ``probs``.
     """
     by = list(by or [])
     vc = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    vc = running_sums(add_range_buckets(vc, by, value), by, [F.col(value).asc()], {"_cum": F.col("_c")})
+    vc = running_sums(add_range_buckets(vc, by, value, rows_per_bucket), by, [F.col(value).asc()], {"_cum": F.col("_c")})
     sizes = vc.groupBy(*by).agg(F.sum("_c").alias("n"))
     targets = sizes.select(
         *by, "n",

@@ -32,8 +32,10 @@ def test_descending_running_sum(skewed):
     assert (abs(m["s"] - m["want"]) < 1e-9).all()
 
 
-def test_exact_quantiles_match_numpy(skewed):
-    got = {r["g"]: r for r in exact_quantiles(skewed, "x", {"q1": .25, "med": .5, "q3": .75}, ["g"]).collect()}
+@pytest.mark.parametrize("rows_per_bucket", [5, 200_000])
+def test_exact_quantiles_match_numpy(skewed, rows_per_bucket):
+    qs = exact_quantiles(skewed, "x", {"q1": .25, "med": .5, "q3": .75}, ["g"], rows_per_bucket=rows_per_bucket)
+    got = {r["g"]: r for r in qs.collect()}
     pdf = skewed.toPandas()
     for g, part in pdf.groupby("g", dropna=False):
         key = None if pd.isna(g) else g
