@@ -1,15 +1,15 @@
 """Where jobs keep their outputs, and plain table writers.
 
 Outputs and lineage cuts go to the shared folder the cluster names in
-``spark.checkpoint.dir``. When a session has no such setting (a local run), a
-fresh folder is created once per session and registered as the checkpoint
-folder, so every later job of the session sees the same one.
+``spark.checkpoint.dir``. When a session has no such setting, a folder of its
+own under ``/tmp`` on the cluster's default file system (``fs.defaultFS``) is
+registered as the checkpoint folder, so every executor and every later job of
+the session reaches the same one.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,9 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = tempfile.mkdtemp(prefix="stratum-")
+        jvm = sc._jvm
+        fs = jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+        path = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(f"/tmp/stratum/{uuid.uuid4().hex}")).toString()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path
@@ -68,10 +70,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
-
-
-def write_parquet(df: DataFrame, path: str) -> str:
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once, written to the shared folder and read back: later
+    steps start from the files, whatever executors are lost meanwhile."""
+    path = run_dir(df.sparkSession, job)
     df.write.mode("errorifexists").parquet(path)
-    return path
+    return df.sparkSession.read.schema(df.schema).parquet(path)
