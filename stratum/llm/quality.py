@@ -93,7 +93,7 @@ def adaptive_limits(counts: DataFrame) -> DataFrame:
         "quality-sketches")
 
     def merged(keys: list[str]) -> DataFrame:
-        return _limits(by_source.groupBy(*keys).agg(
+        return _limits(by_source.groupBy(*keys or [F.lit("all")]).agg(  # no rows give no group
             F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in SIGNALS]), keys)
 
     names = [f"{name}_{side}" for name in SIGNALS for side in ("low", "high")]
