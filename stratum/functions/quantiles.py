@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions.ranking import DEFAULT_ROWS_PER_BUCKET, add_range_buckets, join_on_keys, running_sums
+from stratum.functions.groups import join_group_values
+from stratum.functions.ranking import DEFAULT_ROWS_PER_BUCKET, add_range_buckets, running_sums
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: list[str] | None = None,
                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Linear-interpolation quantiles (position p·(n-1)) of non-null ``value`` per group.
 
-    Returns one row per group with ``n`` and a column per entry of ``probs``.
+    Returns one row per group with ``n`` and a column per entry of ``probs``;
+    without ``by`` always one row, of nulls if there is no value.
     """
     by = list(by or [])
     vc = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
@@ -35,12 +37,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: list
     targets = targets.select(
         *by, "n", F.col("_t.q").alias("q"), F.col("_t.side").alias("side"), pos.alias("pos"),
         F.when(F.col("_t.side") == "lo", F.floor(pos)).otherwise(F.ceil(pos)).cast("long").alias("k"))
-    hit = join_on_keys(vc, targets, by)
+    hit = join_group_values(vc, targets, by, F.col(value), how="inner")
     hit = hit.where((F.col("_cum") - F.col("_c") <= F.col("k")) & (F.col("k") < F.col("_cum")))
     ends = hit.groupBy(*by, "n", "q", "pos").agg(
         F.max(F.when(F.col("side") == "lo", F.col(value))).cast("double").alias("_lo"),
         F.max(F.when(F.col("side") == "hi", F.col(value))).cast("double").alias("_hi"))
     frac = F.col("pos") - F.floor("pos")
     ends = ends.withColumn("_v", F.col("_lo") + frac * (F.col("_hi") - F.col("_lo")))
-    wide = ends.groupBy(*by, "n").agg(*[F.max(F.when(F.col("q") == name, F.col("_v"))).alias(name) for name in probs])
-    return wide
+    return ends.groupBy(*by).agg(F.max("n").alias("n"),
+                                 *[F.max(F.when(F.col("q") == name, F.col("_v"))).alias(name) for name in probs])

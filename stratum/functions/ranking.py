@@ -5,9 +5,11 @@ task; with a skewed group (one model or class holding a third of the rows)
 that task becomes the job. Here the order key is cut into ranges ("buckets")
 first:
 
-1. per group, min, max and count of the order key (tiny aggregate);
-2. each row gets a bucket of equal width in the key, with the number of
-   buckets of a group proportional to its size;
+1. per group, the row count and approximate quantiles of the order key (tiny
+   aggregate);
+2. each row gets the bucket between two quantiles that its key falls into, so
+   buckets hold about equally many rows however long the key's tails are; the
+   number of buckets of a group is proportional to its size;
 3. per (group, bucket), totals of the values (tiny aggregate), and a window
    over that small table gives each bucket the sum of all earlier buckets;
 4. a window partitioned by (group, bucket) finishes the running sum, and the
@@ -21,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.functions.groups import join_group_values
+
 BUCKET = "_bucket"
 
 
@@ -38,7 +42,16 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     )
     cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
 DEFAULT_ROWS_PER_BUCKET = 200_000
+CUT_BITS = 8
+
+
+def count_below(cuts: Column, x: Column, bits: int) -> Column:
+    """How many of the fewer than 2 ** ``bits`` ascending numbers ``cuts`` are below ``x``."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(bits))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(cuts, at + step - 1) < x, step).otherwise(0))
 
 
 def add_range_buckets(
@@ -48,22 +61,24 @@ def add_range_buckets(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     descending: bool = False,
 ) -> DataFrame:
-    """Add ``_bucket``: equal-width ranges of ``order_col`` within each group.
+    """Add ``_bucket``: ranges of ``order_col`` with about equally many rows within each group.
 
     Buckets are numbered so that ascending bucket follows the requested order.
-    Rows with equal order keys always share a bucket.
+    Rows with equal order keys always share a bucket. A group has at most
+    2 ** ``CUT_BITS`` buckets.
     """
-    stats = df.groupBy(*group_cols).agg(
-        F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"), F.count(F.lit(1)).alias("_n")
-    )
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
+    n_cuts = (1 << CUT_BITS) - 1
     x = F.col(order_col).cast("double")
-    lo, hi = F.col("_lo").cast("double"), F.col("_hi").cast("double")
-    pos = F.when(hi > lo, (x - lo) / (hi - lo)).otherwise(F.lit(0.0))
-    if descending:
-        pos = F.lit(1.0) - pos
-    bucket = F.least(F.floor(pos * nb), nb - 1).cast("long")
-    return join_on_keys(df, stats, group_cols).withColumn(BUCKET, bucket).drop("_lo", "_hi", "_n")
+    stats = df.groupBy(*group_cols).agg(
+        F.percentile_approx(x, [(i + 1) / (n_cuts + 1) for i in range(n_cuts)], 10 * n_cuts).alias("_cuts"),
+        F.count(F.lit(1)).alias("_n"))
+    nb = F.least(F.ceil(F.col("_n") / F.lit(rows_per_bucket)), F.lit(n_cuts + 1))
+    # A group of one bucket needs no cuts.
+    stats = stats.select(*group_cols, nb.alias("_nb"), F.when(nb > 1, F.col("_cuts")).alias("_cuts"))
+    place = F.when(F.col("_nb") > 1, F.floor(count_below(F.col("_cuts"), x, CUT_BITS) * F.col("_nb") / (n_cuts + 1)))
+    bucket = F.coalesce(place, F.lit(0)).cast("long")
+    bucket = F.col("_nb") - 1 - bucket if descending else bucket
+    return join_group_values(df, stats, group_cols, F.col(order_col)).withColumn(BUCKET, bucket.cast("long")).drop("_nb", "_cuts")
 
 
 def running_sums(

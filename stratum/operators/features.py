@@ -24,7 +24,6 @@ RATIO_NAMES = ["debt_to_income", "expense_to_income", "savings_to_debt", "loan_t
 # Ordinal code column of each category attribute.
 RANK_COLUMNS = {"education": "education_num", "employment_status": "employment_num",
                 "marital_status": "marital_num"}
-DICTIONARY_LIMIT = 100_000
 
 
 def ratio_columns() -> dict[str, Column]:
@@ -45,12 +44,10 @@ def ratio_features(df: DataFrame) -> DataFrame:
 def category_dictionary(ranks: DataFrame) -> dict[str, dict[str, tuple[str, int]]]:
     """attribute -> folded category -> (canonical spelling, rank).
 
-    The dictionary is a small declared table; its size is checked before it is
-    brought to the driver and embedded in the plan as literal maps.
+    The dictionary is a declared table that does not grow with the data. Its
+    entries become literal maps, so that a saved model carries them along.
     """
-    rows = ranks.select("attribute", "category", "rank").distinct().limit(DICTIONARY_LIMIT + 1).collect()
-    if len(rows) > DICTIONARY_LIMIT:
-        raise ValueError(f"category dictionary has more than {DICTIONARY_LIMIT} entries")
+    rows = ranks.select("attribute", "category", "rank").distinct().collect()
     out: dict[str, dict[str, tuple[str, int]]] = {}
     for r in rows:
         key = r["category"].strip().lower().replace("’", "'")

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.ranking import (BUCKET, DEFAULT_ROWS_PER_BUCKET, add_range_buckets, join_on_keys, row_numbers,
+from stratum.functions.groups import join_group_values
+from stratum.functions.ranking import (BUCKET, DEFAULT_ROWS_PER_BUCKET, add_range_buckets, count_below, join_on_keys, row_numbers,
                                       running_sums)
 from stratum.functions.scalar import safe_share
 
@@ -174,41 +175,31 @@ def roc_auc(aligned: DataFrame, by: list[str] = BY, positive: int = 1,
     return out.withColumn("roc_auc", auc).drop("_pairs")
 
 
-def approximate_roc_auc(
-    aligned: DataFrame, by: list[str] = BY, tolerance: float = 0.002, bins: int = 1 << 16, positive: int = 1
-) -> DataFrame:
-    """AUC from a fixed grid of score bins per group, exact where the grid is too coarse.
+def approximate_roc_auc(aligned: DataFrame, by: list[str] = BY, positive: int = 1) -> DataFrame:
+    """AUC per group with an error below 0.0015, from a fixed number of score ranges.
 
-    Work after the first aggregate is bounded by groups x ``bins`` rows, however
-    large the table. Inside a bin the positive-negative pairs count half, so the
-    error of a group is at most half its in-bin pairs over P·N; that bound is
-    computed from the same bins, and groups whose bound exceeds ``tolerance``
-    are recomputed exactly.
+    The ranges are cut at 511 quantiles of the negatives' scores, and a score equal
+    to a cut forms a range of its own. So no range with different scores holds more
+    than about 1/512 of the negatives, and counting its positive-negative pairs half
+    is off by half of that at most. No step sorts a whole group.
     """
-    rows = aligned.where(F.col("score").isNotNull() & F.col("label").isNotNull())
-    rng = rows.groupBy(*by).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / width * bins), F.lit(bins - 1))).otherwise(0)
-    binned = join_on_keys(rows, rng, by).withColumn("_b", b.cast("long")).groupBy(*by, "_b").agg(
-        F.sum(F.when(F.col("label") == positive, 1).otherwise(0)).cast("long").alias("pos"),
-        F.sum(F.when(F.col("label") != positive, 1).otherwise(0)).cast("long").alias("neg"))
-    below = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    binned = binned.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    pos_d = F.col("pos").cast("double")
-    out = binned.groupBy(*by).agg(
+    bits = 9
+    n_cuts = (1 << bits) - 1
+    negatives = aligned.where(F.col("score").isNotNull() & (F.col("label") != positive))
+    cuts = negatives.groupBy(*by).agg(F.percentile_approx(
+        F.col("score").cast("double"), [(i + 1) / (n_cuts + 1) for i in range(n_cuts)], 10_000).alias("_cuts"))
+    sc = join_group_values(score_counts(aligned, by, positive), cuts, by, F.col("score"))
+    sc = sc.withColumn("_below", count_below(F.col("_cuts"), F.col("score"), bits))
+    at_cut = F.coalesce((F.get("_cuts", F.col("_below")) == F.col("score")).cast("int"), F.lit(0))
+    ranges = sc.groupBy(*by, (2 * F.col("_below") + at_cut).alias("_range")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    below = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # at most 1,023 rows a group
+    ranges = ranges.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    out = ranges.groupBy(*by).agg(
         F.sum("pos").cast("long").alias("n_pos"), F.sum("neg").cast("long").alias("n_neg"),
-        F.sum(pos_d * (F.col("_neg_below") + F.col("neg") / F.lit(2.0))).alias("_pairs"),
-        F.sum(pos_d * F.col("neg")).alias("_tied"))
-    pn = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
+        F.sum(F.col("pos").cast("double") * (F.col("_neg_below") + F.col("neg") / F.lit(2.0))).alias("_pairs"))
     both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
-    out = out.withColumns({"roc_auc": F.when(both, F.col("_pairs") / pn),
-                           "_bound": F.when(both, F.col("_tied") / F.lit(2.0) / pn)}).cache()
-    coarse = out.where(F.col("_bound") > tolerance).select(*by)
-    if not coarse.isEmpty():
-        exact = roc_auc(join_on_keys(aligned, coarse, by, "left_semi"), by, positive)
-        fine = out.where(~(F.col("_bound") > tolerance) | F.col("_bound").isNull())
-        return fine.select(*by, "n_pos", "n_neg", "roc_auc").unionByName(exact.select(*by, "n_pos", "n_neg", "roc_auc"))
-    return out.select(*by, "n_pos", "n_neg", "roc_auc")
+    auc = F.when(both, F.col("_pairs") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
+    return out.select(*by, "n_pos", "n_neg", auc.alias("roc_auc"))
 
 
 def roc_curve(aligned: DataFrame, by: list[str] = BY, positive: int = 1, drop_intermediate: bool = True,

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratum.functions.groups import join_group_values
 from stratum.functions.quantiles import exact_quantiles
 from stratum.functions.ranking import join_on_keys
 from stratum.functions.scalar import col_of
@@ -41,7 +42,7 @@ def histogram(df: DataFrame, value: str | Column, bins: int, by: list[str] | Non
     rng = rng.select(*by, F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
                      F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
     rng = rng.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    j = join_on_keys(vals, rng, by)
+    j = join_group_values(vals, rng, by, F.col("_x"))
     b0 = F.floor((F.col("_x") - F.col("_lo")) / F.col("_w"))
     j = j.withColumn("_b0", b0)
     fixed = (F.when(F.col("_x") < F.col("_lo") + F.col("_b0") * F.col("_w"), F.col("_b0") - 1)
@@ -59,7 +60,7 @@ def histogram(df: DataFrame, value: str | Column, bins: int, by: list[str] | Non
 def _whiskers(vals: DataFrame, quart: DataFrame, by: list[str]) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     quart = quart.withColumns({"_L": F.col("q1") - F.lit(1.5) * iqr, "_U": F.col("q3") + F.lit(1.5) * iqr})
-    j = join_on_keys(vals, quart.select(*by, "_L", "_U"), by)
+    j = join_group_values(vals, quart.select(*by, "_L", "_U"), by, F.col("_v"))
     w = j.groupBy(*by).agg(
         F.min(F.when(F.col("_v") >= F.col("_L"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_U"), F.col("_v"))).alias("upper_whisker"),
@@ -92,23 +93,26 @@ def pearson_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """(col_a, col_b, r) for every ordered pair, each over rows where both are
     non-null; a pair with a constant column gives null.
 
-    Each row is unpivoted into one (pair, x, y) row per unordered pair and the
-    moments are a grouped aggregate with a map-side combine: one small,
-    code-generated aggregate instead of one very wide one.
+    One aggregate of the table gives the moments of all unordered pairs; its one
+    row is then unfolded.
     """
+    x = {c: F.col(c).cast("double") for c in cols}
+
+    def moments(a: str, b: str) -> Column:
+        both = x[a].isNotNull() & x[b].isNotNull()
+        u, v = F.when(both, x[a]), F.when(both, x[b])
+        return F.try_divide(F.covar_pop(u, v), F.stddev_pop(u) * F.stddev_pop(v))
+
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    cells = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
-                               F.col(b).cast("double").alias("y")) for a, b in pairs])
-    long_form = df.select(F.explode(cells).alias("c")).select("c.*").where(
-        F.col("x").isNotNull() & F.col("y").isNotNull())
-    moments = long_form.groupBy("a", "b").agg(
-        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r"))
-    moments = moments.withColumn("r", F.when(F.col("r").isNotNull(), F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0))))
-    mirrored = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b", "r"))).otherwise(
-        F.array(F.struct("a", "b", "r"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "r")))
-    both = moments.select(F.explode(mirrored).alias("m")).select("m.*")
-    grid = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
-    return grid.join(both.withColumnRenamed("a", "col_a").withColumnRenamed("b", "col_b"), ["col_a", "col_b"], "left")
+    row = df.agg(*[moments(a, b).alias(f"r{k}") for k, (a, b) in enumerate(pairs)])
+    place = {pair: f"r{k}" for k, pair in enumerate(pairs)}
+
+    def bounded(r: Column) -> Column:
+        return F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
+
+    cells = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                      bounded(F.col(place.get((a, b)) or place[b, a])).alias("r")) for a in cols for b in cols]
+    return row.select(F.inline(F.array(*cells)))
 
 
 def completeness(df: DataFrame, nan_as_null: tuple[str, ...] = ()) -> DataFrame:

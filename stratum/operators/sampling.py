@@ -10,67 +10,47 @@ dominant class is ranked by many tasks at once.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.functions.groups import join_group_values
 from stratum.functions.random import keyed_uniform
 from stratum.functions.ranking import running_sums
 from stratum.sources.storage import shared_dir
 
-CLASS_LIMIT = 100_000
 ROWS_PER_BUCKET = 200_000
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
-    """Row count per class; the class list is small and is checked before it is collected."""
-    rows = df.groupBy(label).count().limit(CLASS_LIMIT + 1).collect()
-    if len(rows) > CLASS_LIMIT:
-        raise ValueError(f"more than {CLASS_LIMIT} classes to stratify on")
-    return {r[label]: int(r["count"]) for r in rows}
-
-
-def class_quotas(counts: dict, share: float) -> dict:
-    """Exact test quota per class: T = ceil(share·n); floor(T·n_c/n) each, then one
-    more to the largest fractional parts, ties to the lower class value."""
-    n = sum(counts.values())
-    if n == 0:
-        return {}
-    total = math.ceil(round(share * n, 9))
-    base = {c: total * k // n for c, k in counts.items()}
-    rest = total - sum(base.values())
-    order = sorted(counts, key=lambda c: (-(total * counts[c] % n), c))
-    for c in order[:rest]:
-        base[c] += 1
-    return base
-
-
-def _literal_map(d: dict) -> Column:
-    pairs = []
-    for k, v in d.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.create_map(*pairs)
-
-
-def rank_within_class(df: DataFrame, label: str, key: str, seed: int, tag: str, counts: dict,
-                      name: str = "_rank") -> DataFrame:
-    """1-based rank of each row within its class by its keyed draw (ties by key)."""
-    buckets = {c: max(1, math.ceil(k / ROWS_PER_BUCKET)) for c, k in counts.items()}
-    u = keyed_uniform(seed, tag, key)
-    df = df.withColumn("_u", u)
-    df = df.withColumn("_ub", F.floor(F.col("_u") * F.try_element_at(_literal_map(buckets), F.col(label))).cast("long"))
-    out = running_sums(df, [label], [F.col("_u").asc(), F.col(key).asc()], {name: F.lit(1)}, bucket_col="_ub")
-    return out.drop("_u", "_ub")
+    """Row count per class, one row of the driver's memory for each."""
+    return {r[label]: int(r["count"]) for r in df.groupBy(label).count().collect()}
+
+
+def class_quotas(df: DataFrame, label: str, share: float) -> DataFrame:
+    """``label``, the class's row count ``_n`` and its exact quota ``_quota``.
+
+    T = ceil(share·n) rows in all; floor(T·n_c/n) for each class, then one more to
+    the largest fractional parts, ties to the lower class value. The windows run
+    over one row per class.
+    """
+    every = Window.partitionBy()
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n")).withColumn("_all", F.sum("_n").over(every))
+    total = F.ceil(F.round(F.lit(share) * F.col("_all"), 9)).cast("decimal(19,0)")
+    counts = counts.withColumn("_part", total * F.col("_n").cast("decimal(19,0)")).withColumn("_total", total)
+    counts = counts.withColumns({"_base": F.expr("_part div _all"), "_rest": F.expr("_part % _all")})
+    place = F.row_number().over(Window.orderBy(F.desc("_rest"), label))
+    more = (place <= F.col("_total") - F.sum("_base").over(every)).cast("long")
+    return counts.select(label, "_n", (F.col("_base") + more).alias("_quota"))
 
 
 def stratified_flag(df: DataFrame, label: str, key: str, share: float, seed: int, tag: str) -> DataFrame:
-    """Adds boolean ``_picked``: exactly the class quotas of ``share``, uniformly at random."""
-    counts = class_counts(df, label)
-    quotas = class_quotas(counts, share)
-    ranked = rank_within_class(df, label, key, seed, tag, counts)
-    return ranked.withColumn("_picked", F.col("_rank") <= F.try_element_at(_literal_map(quotas), F.col(label))).drop(
-        "_rank")
+    """Adds boolean ``_picked``: exactly the class quotas of ``share``, uniformly at
+    random: the rows that come first in their class by a keyed draw (ties by key)."""
+    rows = join_group_values(df.withColumn("_u", keyed_uniform(seed, tag, key)), class_quotas(df, label, share), [label],
+                             F.col(key), how="inner")
+    rows = rows.withColumn("_ub", F.floor(F.col("_u") * F.ceil(F.col("_n") / ROWS_PER_BUCKET)).cast("long"))
+    ranked = running_sums(rows, [label], [F.col("_u").asc(), F.col(key).asc()], {"_rank": F.lit(1)}, bucket_col="_ub")
+    return ranked.withColumn("_picked", F.col("_rank") <= F.col("_quota")).drop("_u", "_ub", "_n", "_quota", "_rank")
 
 
 def stratified_split(df: DataFrame, label: str, key: str, test: float = 0.2, seed: int = 42) -> DataFrame:

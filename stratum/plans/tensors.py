@@ -57,7 +57,7 @@ def transpose_speech_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resize_digit_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid images enlarged to 28 × 28 by cubic B-spline interpolation with aligned corners."""
-    images = IN.valid_digits(read_table(spark, data_dir, "digit_images"))
+    images = IN.readable_digits(read_table(spark, data_dir, "digit_images"))
     return TN.resize_images(images, ["image_id", "label"], "pixels", (8, 8), (28, 28), "pixels28")
 
 
@@ -78,7 +78,7 @@ def normalize_pixels_by_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def noisy_image_copy(spark: SparkSession, data_dir: str, sigma: float = 0.05, seed: int = 42) -> DataFrame:
     """One keyed Gaussian-noise copy of every valid image, clamped to [0, 1]."""
-    images = IN.valid_digits(read_table(spark, data_dir, "digit_images"))
+    images = IN.readable_digits(read_table(spark, data_dir, "digit_images"))
     noisy = TN.add_noise(F.col("pixels"), sigma, seed, "image_id", F.lit(1), scale=1 / 16)
     return images.select("image_id", F.lit(sigma).alias("sigma"), noisy.alias("pixels"))
 
@@ -121,7 +121,7 @@ def argmax_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conv_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fixed bank of two 3 × 3 filters with ReLU over every valid image, channel last."""
-    images = IN.valid_digits(read_table(spark, data_dir, "digit_images"))
+    images = IN.readable_digits(read_table(spark, data_dir, "digit_images"))
     return TN.conv_feature_maps(images, ["image_id"], "pixels", (8, 8), "maps", scale=1 / 16)
 
 

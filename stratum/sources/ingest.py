@@ -77,6 +77,11 @@ def valid_clips(clips: DataFrame) -> DataFrame:
     return validate_speech(clips).where(F.col("valid")).drop("valid", "reason")
 
 
+def readable_digits(images: DataFrame) -> DataFrame:
+    """Digit images with clean pixels, labelled or not."""
+    return images.where(first_failure(digit_checks()[:-1]).isNull())
+
+
 def valid_digits(images: DataFrame) -> DataFrame:
     """Clean digit images: 64 whole-number pixels in 0-16 and a label 0-9."""
     return validate_digits(images).where(F.col("valid")).drop("valid", "reason")

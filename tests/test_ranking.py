@@ -41,3 +41,14 @@ def test_exact_quantiles_match_numpy(skewed, rows_per_bucket):
         key = None if pd.isna(g) else g
         for name, p in (("q1", .25), ("med", .5), ("q3", .75)):
             assert got[key][name] == pytest.approx(part["x"].quantile(p, interpolation="linear"))
+
+
+def test_one_extreme_value_leaves_the_buckets_even(spark):
+    df = spark.range(2000).select(F.lit("a").alias("g"), F.when(F.col("id") == 0, 1e12).otherwise(F.col("id")).alias("x"))
+    sizes = [r["count"] for r in add_range_buckets(df, ["g"], "x", rows_per_bucket=200).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 300
+
+
+def test_quantiles_of_no_values(spark):
+    nothing = spark.range(5).select(F.lit(None).cast("long").alias("x"))
+    assert exact_quantiles(nothing, "x", {"median": 0.5}).collect() == [(None, None)]

@@ -20,10 +20,13 @@ def test_three_way_split_matches_sql(spark, request, folder):
     assert_matches_sql(sp.three_way_split(spark, data_dir), data_dir, sp.THREE_WAY_SPLIT_SQL, ["clip_id"])
 
 
-def test_quotas_largest_remainder():
-    assert SA.class_quotas({0: 5, 1: 5}, 0.2) == {0: 1, 1: 1}
-    q = SA.class_quotas({0: 3, 1: 2, 2: 1}, 0.5)
-    assert sum(q.values()) == 3 and q == {0: 2, 1: 1, 2: 0}
+def test_quotas_largest_remainder(spark):
+    def quotas(counts, share):
+        rows = spark.createDataFrame([(c,) for c, n in counts.items() for _ in range(n)], "label int")
+        return {r["label"]: r["_quota"] for r in SA.class_quotas(rows, "label", share).collect()}
+
+    assert quotas({0: 5, 1: 5}, 0.2) == {0: 1, 1: 1}
+    assert quotas({0: 3, 1: 2, 2: 1}, 0.5) == {0: 2, 1: 1, 2: 0}
 
 
 def test_three_way_split_sizes(spark):
