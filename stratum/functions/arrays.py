@@ -26,11 +26,6 @@ def to_grid(c: str | Column, rows: int, cols: int, channels: int = 1) -> Column:
             F.sequence(F.lit(0), F.lit(channels - 1)), lambda k: F.get(c, (i * cols + j) * channels + k))))
 
 
-def flatten_grid(c: str | Column) -> Column:
-    """Nested [rows][cols][channels] back to a flat row-major array."""
-    return F.flatten(F.flatten(col_of(c)))
-
-
 def transpose(c: str | Column, rows: str | Column | int, cols: str | Column | int) -> Column:
     """Row-major (rows × cols) to row-major (cols × rows): out[t·rows + r] = in[r·cols + t]."""
     c = col_of(c)

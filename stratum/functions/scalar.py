@@ -41,10 +41,6 @@ def fold_category(c: str | Column) -> Column:
     return F.lower(F.replace(strip_text(c), F.lit("’"), F.lit("'")))
 
 
-def zero_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0.0))
-
-
 def safe_share(num: Column, den: Column) -> Column:
     """num / den in double, 0 when the denominator is 0 or null."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))

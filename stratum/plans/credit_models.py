@@ -21,12 +21,10 @@ from stratum.operators import models as MD
 from stratum.operators.neighbours import knn_within_class, smote
 from stratum.operators.sampling import stratified_split
 from stratum.plans.evaluation import pick_best
-from stratum.sources.storage import read_text, run_dir, write_csv, write_text
+from stratum.sources.storage import last_run, read_text, remember_run, run_dir, write_csv, write_text
 from stratum.sources.tables import CREDIT_INPUTS, CREDIT_NUMERIC, applications, read_table
 
 SEED = 42
-# Saved winning models of this process, by data folder.
-_WINNERS: dict[str, str] = {}
 
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +184,9 @@ def credit_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or run_dir(spark, "credit_scoring_job")
     rows, dictionary = usable_feature_rows(spark, data_dir)
     rows = rows.checkpoint()
-    write_csv(rows.select("application_id", *CREDIT_INPUTS, "creditworthy"), os.path.join(out_dir, "dataset"))
+    canonical = {a: FE.canonical_category(dictionary, a) for a in FE.RANK_COLUMNS}
+    write_csv(rows.withColumns(canonical).select("application_id", *CREDIT_INPUTS, "creditworthy"),
+              os.path.join(out_dir, "dataset"))
     split = split_rows(rows, seed)
     train = split.where(F.col("split") == "train").select(
         "application_id", "creditworthy", FE.feature_array(FE.CREDIT_FEATURES).alias("f"))
@@ -205,10 +205,10 @@ def credit_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         scored = s if scored is None else scored.unionByName(s)
     scored = scored.checkpoint()
     board = _report_metrics(scored, ["model"]).withColumn("task", F.lit("credit"))
-    order = spark.createDataFrame([(n, i + 1) for i, n in enumerate(MODEL_ORDER)], "model string, declared_order int")
-    board = board.join(F.broadcast(order), "model")
+    catalog = read_table(spark, data_dir, "model_catalog").where(F.col("task") == "credit")
+    board = board.join(catalog.select(F.col("model_name").alias("model"), "declared_order"), "model", "left")
     winner = pick_best(board, name="model").select("model").first()["model"]
-    board = board.withColumn("is_winner", F.col("model") == F.lit(winner)).cache()
+    board = board.withColumn("is_winner", F.col("model") == F.lit(winner)).checkpoint()
     rounded = board.select("model", *[F.bround(c, 4).alias(c) for c in ("accuracy", "precision", "recall", "f1",
                                                                          "roc_auc")])
     write_csv(rounded, os.path.join(out_dir, "leaderboard"), single_file=True)
@@ -223,7 +223,7 @@ def credit_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     scoring_model = PipelineModel(stages=[SQLTransformer(statement=FE.feature_sql(dictionary)), *models[winner].stages])
     scoring_model.write().save(os.path.join(out_dir, "winner_model"))
     write_text(spark, os.path.join(out_dir, "winner_name"), winner)
-    _WINNERS[data_dir] = out_dir
+    remember_run(spark, "credit_scoring_job", data_dir, out_dir)
     return board.select("model", "accuracy", "precision", "recall", "f1", "roc_auc", "is_winner")
 
 
@@ -235,10 +235,11 @@ def load_scoring_model(spark: SparkSession, path: str) -> tuple[str, PipelineMod
 
 def saved_winner(spark: SparkSession, data_dir: str) -> str:
     """Output folder of a credit workflow run for ``data_dir`` holding the saved
-    winner; the workflow runs once per process to produce it when none is saved yet."""
-    if data_dir not in _WINNERS:
-        credit_scoring_job(spark, data_dir, run_dir(spark, "credit_scoring_job")).collect()
-    return _WINNERS[data_dir]
+    winner; the workflow runs to produce it when none is saved yet."""
+    found = last_run(spark, "credit_scoring_job", data_dir)
+    if found is None:
+        credit_scoring_job(spark, data_dir, found := run_dir(spark, "credit_scoring_job"))
+    return found
 
 
 def score_applications(model_name: str, model: PipelineModel, apps: DataFrame) -> DataFrame:

@@ -82,6 +82,17 @@ def readable_digits(images: DataFrame) -> DataFrame:
     return images.where(first_failure(digit_checks()[:-1]).isNull())
 
 
+def unreadable_digits(images: DataFrame) -> DataFrame:
+    """image_id and the first failing check of each image that is not readable."""
+    return images.select("image_id", first_failure(digit_checks()[:-1]).alias("reason")).where("reason IS NOT NULL")
+
+
+def speech_reason() -> Column:
+    """Why a clip's matrix cannot be used, whatever its label; null for a usable one."""
+    finite = F.exists("features", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return first_failure([*speech_checks()[:2], ("not_finite", finite)])
+
+
 def valid_digits(images: DataFrame) -> DataFrame:
     """Clean digit images: 64 whole-number pixels in 0-16 and a label 0-9."""
     return validate_digits(images).where(F.col("valid")).drop("valid", "reason")

@@ -9,7 +9,9 @@ the session reaches the same one.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +64,22 @@ def read_text(spark: SparkSession, path: str) -> str:
     return spark.read.text(path).first()["value"]
 
 
+def _runs_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    return os.path.join(shared_dir(spark), "stratum", "runs", job, hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+
+
+def remember_run(spark: SparkSession, job: str, data_dir: str, out_dir: str) -> None:
+    """Note in the shared folder that ``job`` has finished for ``data_dir`` and left its outputs in ``out_dir``."""
+    write_text(spark, os.path.join(_runs_path(spark, job, data_dir), f"{time.time_ns():020d}"), out_dir)
+
+
+def last_run(spark: SparkSession, job: str, data_dir: str) -> str | None:
+    """Output folder of the latest finished run of ``job`` for ``data_dir``, from any process that shares the folder."""
+    path = _runs_path(spark, job, data_dir)
+    done = [n for n in list_names(spark, path) if exists(spark, os.path.join(path, n, "_SUCCESS"))]
+    return read_text(spark, os.path.join(path, max(done))).strip() if done else None
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """CSV with a header and no index column. ``single_file`` is for small
     reports (one row per model) that readers expect as one file."""

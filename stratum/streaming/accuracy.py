@@ -1,74 +1,40 @@
 """Per-model accuracy kept current while predictions stream in.
 
-A later score of the same (model, record) replaces the earlier one, even when
-it arrives in a later micro-batch. The stream is keyed by (model, record):
-``applyInPandasWithState`` keeps each pair's current (scored_at,
-prediction_id, correct) in Spark's checkpointed state store and emits a
-signed change (−1 for the replaced prediction, +1 for the new one) only when
-the pair's current prediction changes. Repeated prediction ids are dropped
-first by a streaming de-duplication on prediction_id (its seen-key state is
-checkpointed too), so copies in later batches or after a restart add nothing. Each micro-batch's changes are written to a
-change table under its batch id (a replayed batch overwrites its own
-partition), and the accuracy table is the sum of all changes per model.
+A later score of the same (model, record) replaces the earlier one, even when it
+arrives in a later micro-batch. The stream is aggregated by (model, record) in
+Spark's own checkpointed state: the largest (scored_at, prediction_id) with
+whether it was right. Copies of a prediction change nothing. Each micro-batch
+writes the pairs it changed under its batch id (a replayed batch overwrites its
+own part), and the accuracy table takes the latest state of every pair.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stratum.operators.predictions import truth_table
-from stratum.sources.tables import read_table
 from stratum.sources.storage import exists
+from stratum.sources.tables import read_table
 from stratum.streaming.sources import stream_table
 
-STATE_SCHEMA = "scored_at long, prediction_id long, correct int"
-CHANGE_SCHEMA = "model_name string, task string, dn long, dcorrect long"
-
-
-def _apply_changes(key, batches, state):
-    model_name, _record = key
-    cur = state.get if state.exists else None
-    best = (cur[0], cur[1]) if cur else None
-    best_row = None
-    task = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            task = row.task
-            cand = (int(row.scored_us), int(row.prediction_id))
-            if best is None or cand > best:
-                best, best_row = cand, row
-    if best_row is None:
-        return
-    out = []
-    if cur:
-        out.append((model_name, task, -1, -int(cur[2])))
-    correct = int(best_row.predicted == best_row.label)
-    out.append((model_name, task, 1, correct))
-    state.update((best[0], best[1], correct))
-    yield pd.DataFrame(out, columns=["model_name", "task", "dn", "dcorrect"])
+PAIR = ["model_name", "record_id", "task"]
 
 
-def accuracy_changes(predictions: DataFrame, truth: DataFrame) -> DataFrame:
-    """Signed (n, correct) changes per model from a stream of predictions."""
-    once = predictions.dropDuplicates(["prediction_id"])
-    rows = once.join(truth, ["task", "record_id"]).select(
-        "model_name", "record_id", "task", "prediction_id", F.unix_micros("scored_at").alias("scored_us"),
-        "predicted", "label")
-    return rows.groupBy("model_name", "record_id").applyInPandasWithState(
-        _apply_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def latest_outcomes(predictions: DataFrame, truth: DataFrame) -> DataFrame:
+    """Each pair's current prediction, as a struct led by its scoring time, from a
+    stream or table of predictions."""
+    correct = (F.col("predicted") == F.col("label")).cast("int").alias("correct")
+    return predictions.join(truth, ["task", "record_id"]).groupBy(*PAIR).agg(
+        F.max(F.struct("scored_at", "prediction_id", correct)).alias("last"))
 
 
 def accuracy_table(spark: SparkSession, changes_path: str) -> DataFrame:
-    changes = spark.read.parquet(changes_path)
-    out = changes.groupBy("model_name").agg(F.first("task").alias("task"), F.sum("dn").alias("n"),
-                                            F.sum("dcorrect").alias("n_correct")).where(F.col("n") > 0)
-    return out.withColumn("accuracy", F.col("n_correct") / F.col("n")).select(
-        "model_name", "task", "n", "n_correct", "accuracy")
+    pairs = spark.read.parquet(changes_path).groupBy(*PAIR).agg(F.max("last").alias("last"))
+    out = pairs.groupBy("model_name", "task").agg(F.count(F.lit(1)).alias("n"), F.sum("last.correct").alias("n_correct"))
+    return out.select("model_name", "task", "n", "n_correct", (F.col("n_correct") / F.col("n")).alias("accuracy"))
 
 
 def run_accuracy_stream(spark: SparkSession, source_dir: str, data_dir: str, work_dir: str,
@@ -86,7 +52,7 @@ def run_accuracy_stream(spark: SparkSession, source_dir: str, data_dir: str, wor
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             os.path.join(changes_path, f"batch_id={batch_id}"))
 
-    q = (accuracy_changes(stream, truth).writeStream.foreachBatch(sink)
+    q = (latest_outcomes(stream, truth).writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", os.path.join(work_dir, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
     if not exists(spark, changes_path):

@@ -1,26 +1,28 @@
 """A keyed table of each model's current prediction per record, merged by upsert.
 
 The table holds one row per (model_name, record_id): the prediction with the
-latest scored_at (ties to the larger prediction_id) and the distinct
-prediction ids seen for the pair. A merge combines the current version with
-an increment in one keyed aggregate (max of a struct led by the ordering
-keys, union of id sets) and writes the next version; both operations are
-idempotent and order-free, so re-running an increment or merging increments
-in any order or grouping gives the same table.
+latest scored_at (ties to the larger prediction_id) and the distinct prediction
+ids seen for the pair. A merge reduces its increment to such rows and adds them
+as a new part; it reads and rewrites nothing else. Readers combine the parts by
+one keyed aggregate. Reducing and combining are idempotent and order-free, so
+re-running an increment, or merging increments in any order or grouping, gives
+the same table. ``compact`` folds all parts into one now and then.
+
+Every part has a name of its own and counts only once its write has succeeded,
+so an attempt that died half-way is never read and never in the way.
 """
 
 from __future__ import annotations
 
 import os
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.sources.storage import exists, list_names
+from stratum.sources.storage import exists, list_names, read_text, write_text
 
 KEY = ["model_name", "record_id"]
-VERSION = re.compile(r"^v=(\d+)$")
 
 
 def _as_table_rows(log: DataFrame) -> DataFrame:
@@ -34,36 +36,43 @@ def _combine(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(F.max("p").alias("p"), F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
 
 
-def versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Committed versions of the table (a version counts once its write succeeded)."""
-    out = []
-    for name in list_names(spark, table_path):
-        m = VERSION.match(name)
-        if m and exists(spark, os.path.join(table_path, name, "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+def parts(spark: SparkSession, table_path: str) -> list[str]:
+    """Names of the written parts that no compaction has replaced."""
+    names = list_names(spark, table_path)
+    written = {n for n in names if n.startswith("part=") and exists(spark, os.path.join(table_path, n, "_SUCCESS"))}
+    for n in names:
+        if n.startswith("replaced=") and exists(spark, os.path.join(table_path, n, "_SUCCESS")):
+            written -= set(read_text(spark, os.path.join(table_path, n)).split(","))
+    return sorted(written)
 
 
-def current_version(spark: SparkSession, table_path: str) -> DataFrame | None:
-    vs = versions(spark, table_path)
-    return spark.read.parquet(os.path.join(table_path, f"v={vs[-1]}")) if vs else None
+def _add(rows: DataFrame, table_path: str) -> str:
+    name = f"part={uuid.uuid4().hex}"
+    _combine(rows).write.mode("errorifexists").parquet(os.path.join(table_path, name))
+    return name
 
 
-def merge(spark: SparkSession, table_path: str, increment: DataFrame) -> int:
-    """Upsert ``increment`` (prediction_log rows) into the table; returns the new version."""
-    rows = _as_table_rows(increment)
-    cur = current_version(spark, table_path)
-    if cur is not None:
-        rows = cur.unionByName(rows)
-    vs = versions(spark, table_path)
-    nxt = (vs[-1] + 1) if vs else 0
-    _combine(rows).write.mode("errorifexists").parquet(os.path.join(table_path, f"v={nxt}"))
-    return nxt
+def _rows(spark: SparkSession, table_path: str, names: list[str]) -> DataFrame:
+    return spark.read.parquet(*[os.path.join(table_path, n) for n in names])
+
+
+def merge(spark: SparkSession, table_path: str, increment: DataFrame) -> str:
+    """Upsert ``increment`` (prediction_log rows) into the table; returns the new part's name."""
+    return _add(_as_table_rows(increment), table_path)
+
+
+def compact(spark: SparkSession, table_path: str) -> None:
+    """Fold all parts into one. The old ones stay on disk but are read no more."""
+    old = parts(spark, table_path)
+    if len(old) > 1:
+        _add(_rows(spark, table_path, old), table_path)
+        write_text(spark, os.path.join(table_path, f"replaced={uuid.uuid4().hex}"), ",".join(old))
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    cur = current_version(spark, table_path)
-    if cur is None:
-        raise FileNotFoundError(f"no version of {table_path}")
-    return cur.select(*KEY, "p.task", "p.prediction_id", "p.scored_at", "p.predicted", "p.score", "p.probabilities",
-                      F.size("ids").cast("long").alias("times_scored"))
+    names = parts(spark, table_path)
+    if not names:
+        raise FileNotFoundError(f"no written part of {table_path}")
+    return _combine(_rows(spark, table_path, names)).select(
+        *KEY, "p.task", "p.prediction_id", "p.scored_at", "p.predicted", "p.score", "p.probabilities",
+        F.size("ids").cast("long").alias("times_scored"))

@@ -2,7 +2,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from stratum.operators import neural as NN
+from stratum.operators import tensors as TN
 from stratum.plans import digits, emotion
+from stratum.sources.tables import read_table
 
 
 def test_pool2_drops_odd_edge():
@@ -13,6 +15,8 @@ def test_pool2_drops_odd_edge():
 
 def test_image_classifier_floor(spark, sf001):
     out = digits.train_image_classifier(spark, sf001).toPandas()
+    truth = {r["image_id"]: r["label"] for r in read_table(spark, sf001, "digit_images").collect()}
+    assert out["label"].nunique() == 10 and (out["label"] == out["image_id"].map(truth)).all()
     assert (out["label"] == out["predicted"]).mean() >= 0.9
     sums = out["probabilities"].apply(lambda p: float(np.sum(p)))
     assert np.allclose(sums, 1.0, atol=1e-6)
@@ -33,3 +37,9 @@ def test_sequence_classifier_scores_test_clips(spark, sf001):
     split = emotion.split_clips(spark, sf001).where(F.col("split") == "test").count()
     assert len(out) == split
     assert all(len(p) == 8 for p in out["probabilities"])
+
+
+def test_kept_columns_go_by_name(spark):
+    df = spark.createDataFrame([(7, 3, [1.0, 2.0, 3.0, 4.0])], "label int, variant int, pixels array<float>")
+    row = TN.conv_feature_maps(df, ["variant", "label"], "pixels", (2, 2), "maps").first()
+    assert (row["variant"], row["label"]) == (3, 7)

@@ -1,21 +1,35 @@
 import os
 
+from pyspark.sql import functions as F
 
 from stratum.plans import digits, emotion
+from stratum.sources import ingest as IN
+from stratum.sources.tables import emotion_code, read_table
 
 
-def test_digit_workflow(spark, sf001, scratch):
+def test_digit_workflow_and_scoring(spark, sf001, scratch):
     out = digits.digit_recognition_job(spark, sf001, scratch).toPandas()
     assert set(out["model"]) == set(digits.DIGIT_MODELS) and out["is_winner"].sum() == 1
     assert out[out.is_winner]["test_accuracy"].iloc[0] >= 0.9
-    for name in ("quarantine", "results", "winner_per_class_accuracy", "winner_confusion_matrix",
-                 "winner_misclassified", "winner_model"):
+    for name in ("quarantine", "results", "winner_confusion_matrix", "winner_misclassified", "winner_model"):
         assert os.path.exists(os.path.join(scratch, name)), name
+    assert spark.read.parquet(os.path.join(scratch, "winner_per_class_accuracy")).count() == 10
 
+    images = read_table(spark, sf001, "digit_images")
+    scored = digits.digit_batch_scoring_job(spark, sf001, scratch)
+    assert scored.count() == IN.readable_digits(images).count() > IN.valid_digits(images).count()
+    known = scored.join(images.where("label IS NOT NULL"), "image_id")
+    assert known.agg(F.avg((F.col("predicted") == F.col("label")).cast("int"))).first()[0] >= 0.9
 
-def test_emotion_workflow(spark, sf001, scratch):
+
+def test_emotion_workflow_and_scoring(spark, sf001, scratch):
     out = emotion.emotion_recognition_job(spark, sf001, scratch).toPandas()
     assert set(out["model"]) == set(emotion.EMOTION_MODELS)
     assert (out["epochs_run"] <= 40).all() and (out["best_epoch"] <= out["epochs_run"]).all()
     for name in ("quarantine", "results", "history", "report", "confusion", "models"):
         assert os.path.exists(os.path.join(scratch, name)), name
+    clips = read_table(spark, sf001, "speech_clips")
+    scored = emotion.emotion_batch_scoring_job(spark, sf001, scratch)
+    assert scored.count() == 2 * clips.where(IN.speech_reason().isNull()).count()
+    known = scored.join(clips, "clip_id").where(emotion_code("emotion").isNotNull())
+    assert known.agg(F.avg((F.col("predicted") == emotion_code("emotion")).cast("int"))).first()[0] >= 0.5
