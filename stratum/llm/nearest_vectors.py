@@ -1,15 +1,15 @@
 """Nearest neighbours by inner product over randomly rotated one-bit codes.
 
-Vectors are dealt to the nearest of a number of centres that grows with the
-square root of the table. A vector's difference from its centre is rotated at
-random, and only the signs are kept, with two correction scalars: the length of
-the difference and how well the signs align with it. From these the inner
-product with any query follows within a known error. A query probes the cells
-whose centres promise most, and only vectors whose upper bound reaches the
-lower bound of its k-th best are compared exactly, in double precision.
-
-The centres are fitted on a bounded sample of the vectors; every vector is
-indexed. A cell of any size is searched in blocks of vectors and queries.
+A vector's difference from the nearest of a few centres is rotated at random, and
+only the signs are kept, with two correction scalars: the length of the
+difference and how well the signs align with it. From these the inner product
+with any query follows within a known error. Only vectors whose upper bound
+reaches the lower bound of a query's k-th best are compared exactly, in double
+precision.
+
+The centres are fitted on a bounded sample; they make the errors small and leave
+no vector out. All codes are searched for all queries, in blocks of vectors and
+queries, so no task holds more than a block of either.
 """
 
 from __future__ import annotations
@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from stratum.sources.storage import saved
 
-SAMPLE_PER_CELL = 40
-MAX_CELLS = 4096
-PROBES = 24
-BLOCK_VECTORS = 16_384
-BLOCK_QUERIES = 1024
+CENTRES = 64
+SAMPLE = 4096
+BLOCK_VECTORS = 8192
+BLOCK_QUERIES = 16_384
+QUERIES_AT_ONCE = 256
 ERROR_SCALE = 3.0  # standard deviations; about one estimate in 700 falls shorter
-_INDEX = "vec_id long, vector binary, cell int, bits binary, reach float, align float"
+_INDEX = "vec_id long, vector binary, centre int, bits binary, reach float, align float"
 
 
 def _usable(vector: Column) -> Column:
@@ -38,14 +38,14 @@ def _usable(vector: Column) -> Column:
         F.exists(vector, lambda x: x != 0))
 
 
-def _centres(sample: np.ndarray, cells: int, steps: int = 12) -> np.ndarray:
+def _centres(sample: np.ndarray, steps: int = 12) -> np.ndarray:
     """Centres of ``sample`` by Lloyd's steps from a spread-out start."""
-    centres = sample[np.linspace(0, len(sample) - 1, cells).astype(int)]
+    centres = sample[np.linspace(0, len(sample) - 1, min(CENTRES, len(sample))).astype(int)]
     for _ in range(steps):
         nearest = _nearest_centre(sample, centres)
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample)
-        counts = np.bincount(nearest, minlength=cells)[:, None]
+        counts = np.bincount(nearest, minlength=len(centres))[:, None]
         centres = np.where(counts > 0, sums / np.maximum(counts, 1), centres)
     return centres
 
@@ -69,35 +69,20 @@ def _indexed(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(batch.column(1), width)
-            cell = _nearest_centre(x, centres)
-            turned = (x - centres[cell]) @ rotation.T
+            centre = _nearest_centre(x, centres)
+            turned = (x - centres[centre]) @ rotation.T
             reach = np.linalg.norm(turned, axis=1)
             align = np.abs(turned).sum(axis=1) / np.maximum(reach, 1e-300) / np.sqrt(width)
             bits = np.packbits(turned > 0, axis=1)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([v.tobytes() for v in x]), pa.array(cell.astype(np.int32)),
+                batch.column(0), pa.array([v.tobytes() for v in x]), pa.array(centre.astype(np.int32)),
                 pa.array([b.tobytes() for b in bits]), pa.array(reach.astype(np.float32)),
                 pa.array(np.where(reach > 0, align, 1).astype(np.float32))],
-                ["vec_id", "vector", "cell", "bits", "reach", "align"])
+                ["vec_id", "vector", "centre", "bits", "reach", "align"])
 
     return vectors.mapInArrow(run, _INDEX)
 
 
-def _probes(queries: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Each query with the cells it searches."""
-    width, n = centres.shape[1], min(PROBES, len(centres))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            q = _matrix(batch.column(1), width)
-            best = np.argsort(-(q @ centres.T), axis=1, kind="stable")[:, :n]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(batch.column(0).to_numpy(), n)), pa.array([v.tobytes() for v in q for _ in range(n)]),
-                pa.array(best.ravel().astype(np.int32))], ["query_id", "query", "cell"])
-
-    return queries.mapInArrow(run, "query_id long, query binary, cell int")
-
-
 def _best_in_block(centres: np.ndarray, k: int):
     width = centres.shape[1]
     rotation = _rotation(width)
@@ -111,19 +96,23 @@ def _best_in_block(centres: np.ndarray, k: int):
             bits = np.frombuffer(b"".join(vectors["bits"]), np.uint8).reshape(len(ids), -1)
             signs = (np.unpackbits(bits, axis=1, count=width).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(width))
             reach, align = vectors["reach"].to_numpy(float), vectors["align"].to_numpy(float)
-            about = (q @ rotation.T).astype(np.float32) @ signs.T * (reach / align) + (
-                q @ centres[vectors["cell"].iloc[0]])[:, None]
-            error = ERROR_SCALE * np.sqrt(np.maximum(1 - align**2, 0)) / align / np.sqrt(max(width - 1, 1)) * reach
-            error = np.linalg.norm(q, axis=1)[:, None] * (error + 1e-5)
-            for i, query_id in enumerate(queries["query_id"]):
-                other = ids != query_id
-                least = np.where(other, about[i] - error[i], -np.inf)
-                bar = np.partition(least, -k)[-k] if len(least) > k else -np.inf
-                rerank = np.flatnonzero(other & (about[i] + error[i] >= bar))
-                score = (x[rerank] * q[i]).sum(axis=1)
-                best = np.lexsort((ids[rerank], -score))[:k]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rerank[best]], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            scale = (reach / align).astype(np.float32)
+            error = ERROR_SCALE * np.sqrt(np.maximum(1 - align**2, 0)) / align / np.sqrt(max(width - 1, 1)) * reach + 1e-5
+            centre = vectors["centre"].to_numpy()
+            for start in range(0, len(q), QUERIES_AT_ONCE):
+                some = q[start : start + QUERIES_AT_ONCE]
+                about = (some @ rotation.T).astype(np.float32) @ signs.T * scale + (some @ centres.T).astype(np.float32)[:, centre]
+                for query, query_id, middle in zip(some, queries["query_id"].iloc[start:], about):
+                    margin = np.linalg.norm(query) * error
+                    other = ids != query_id
+                    least = np.where(other, middle - margin, -np.inf)
+                    bar = np.partition(least, -k)[-k] if len(least) > k else -np.inf
+                    rerank = np.flatnonzero(other & (middle + margin >= bar))
+                    score = (x[rerank] * query).sum(axis=1)
+                    best = np.lexsort((ids[rerank], -score))[:k]
+                    found.append((np.full(len(best), query_id), ids[rerank[best]], score[best]))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     return run
 
@@ -141,27 +130,23 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     usable = vectors.filter(_usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
         is_query.alias("is_query"))
-    count = usable.count()
-    cells = int(min(MAX_CELLS, np.ceil(np.sqrt(count) / 2))) or 1
-    sample = [row[0] for row in usable.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding")
-              .limit(SAMPLE_PER_CELL * cells).collect()]
+    sample = [row[0] for row in usable.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(SAMPLE).collect()]
     width = len(sample[0]) if sample else 1
-    centres = _centres(np.array([v for v in sample if len(v) == width] or [[0.0]]), cells)
+    centres = _centres(np.array([v for v in sample if len(v) == width] or [[0.0]]))
     usable = usable.filter(F.size("embedding") == width)
 
     index = saved(_indexed(usable.select("vec_id", "embedding"), centres), "vector-index")
-    probes = saved(_probes(usable.filter("is_query").select("vec_id", "embedding").dropDuplicates(["vec_id"]), centres),
-                   "vector-probes")
-    blocks = (index.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("vector_blocks"))
-              .join(probes.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_blocks")), "cell"))
-
-    def dealt(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        return (rows.join(blocks, "cell").withColumn(own[:-1], F.pmod(F.xxhash64(row_id), own))
-                .withColumn(other[:-1], F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))).drop(own, other))
-
-    keys = ["cell", "vector_block", "query_block"]
-    best = (dealt(index, "vec_id", "vector_blocks", "query_blocks").groupBy(*keys)
-            .cogroup(dealt(probes, "query_id", "query_blocks", "vector_blocks").groupBy(*keys))
+    queries = index.join(usable.filter("is_query").select("vec_id").distinct(), "vec_id", "left_semi").select(
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).dropDuplicates(["query_id"])
+    vector_blocks, query_blocks = (t.count() // size + 1 for t, size in ((index, BLOCK_VECTORS), (queries, BLOCK_QUERIES)))
+
+    def dealt(rows: DataFrame, row_id: str, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        return rows.withColumn(own, F.pmod(F.xxhash64(row_id), F.lit(n_own)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+
+    keys = ["vector_block", "query_block"]
+    best = (dealt(index, "vec_id", keys[0], vector_blocks, keys[1], query_blocks).groupBy(*keys)
+            .cogroup(dealt(queries, "query_id", keys[1], query_blocks, keys[0], vector_blocks).groupBy(*keys))
             .applyInPandas(_best_in_block(centres, k), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
