@@ -47,7 +47,7 @@ def knn_within_class_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approximate_knn_within_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate five nearest same-class applications (own and adjacent stripes only)."""
+    """Approximate five nearest same-class applications (in the nearest cells only)."""
     return knn_job(spark, data_dir, exact=False)
 
 

@@ -22,12 +22,12 @@ def _frame(spark, rows):
     return spark.createDataFrame(rows, "id long, cls int, x array<double>")
 
 
-def test_exact_knn_matches_brute_force_with_small_stripes(spark):
+def test_exact_knn_matches_brute_force_with_many_cells(spark):
     rng = np.random.default_rng(3)
     rows = [(i, int(i % 3 == 0), [float(v) for v in rng.normal(size=4) * [100, 10, 1, 1]]) for i in range(400)]
     # Odd rows made up for the test: exact duplicates and a tiny class.
     rows += [(1000, 1, rows[0][2]), (1001, 1, rows[0][2]), (2000, 7, [0.0] * 4), (2001, 7, [1.0] * 4)]
-    got = knn_within_class(_frame(spark, rows), "id", "cls", "x", 4, 5, stripe_rows=16).collect()
+    got = knn_within_class(_frame(spark, rows), "id", "cls", "x", 4, 5, cell_rows=16).collect()
     want = _brute(rows, 5)
     by_id = {}
     for r in got:
