@@ -193,7 +193,7 @@ def roc_auc_by_broker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration_by_model(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """Reliability of each credit model's current scores: per score decile, the
+    """Reliability of each credit model's current scores: per score tenth, the
     mean score against the observed share of class 1."""
     a = aligned_predictions(spark, data_dir, ("credit",), SCORES)
     return M.calibration_bins(a, ["model_name"], bins).select("model_name", "bin", "n", "mean_score", "observed_rate")
@@ -210,7 +210,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_drift_by_month(spark: SparkSession, data_dir: str, bins: int = 10, floor: float = 1e-4) -> DataFrame:
     """Population stability index of each credit model's current scores between
     each UTC calendar month and the month before it (null for a model's first
-    month and after a month without scores). Shares per score decile are
+    month and after a month without scores). Shares per score tenth are
     floored at ``floor`` so an empty bin does not make the index infinite."""
     a = aligned_predictions(spark, data_dir, ("credit",), SCORES).where(F.col("score").isNotNull())
     month = F.trunc(utc_day(F.col("scored_at")), "month")
