@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stratum.functions.groups import join_group_values
 from stratum.functions.random import keyed_uniform
 from stratum.functions.ranking import running_sums
-from stratum.sources.storage import shared_dir
+from stratum.sources.storage import saved, shared_dir
 
 ROWS_PER_BUCKET = 200_000
 
@@ -46,8 +46,8 @@ def class_quotas(df: DataFrame, label: str, share: float) -> DataFrame:
 def stratified_flag(df: DataFrame, label: str, key: str, share: float, seed: int, tag: str) -> DataFrame:
     """Adds boolean ``_picked``: exactly the class quotas of ``share``, uniformly at
     random: the rows that come first in their class by a keyed draw (ties by key)."""
-    rows = join_group_values(df.withColumn("_u", keyed_uniform(seed, tag, key)), class_quotas(df, label, share), [label],
-                             F.col(key), how="inner")
+    quotas = saved(class_quotas(df, label, share), "class-quotas")
+    rows = join_group_values(df.withColumn("_u", keyed_uniform(seed, tag, key)), quotas, [label], F.col(key), how="inner")
     rows = rows.withColumn("_ub", F.floor(F.col("_u") * F.ceil(F.col("_n") / ROWS_PER_BUCKET)).cast("long"))
     ranked = running_sums(rows, [label], [F.col("_u").asc(), F.col(key).asc()], {"_rank": F.lit(1)}, bucket_col="_ub")
     return ranked.withColumn("_picked", F.col("_rank") <= F.col("_quota")).drop("_u", "_ub", "_n", "_quota", "_rank")
