@@ -31,5 +31,5 @@ def test_emotion_workflow_and_scoring(spark, sf001, scratch):
     clips = read_table(spark, sf001, "speech_clips")
     scored = emotion.emotion_batch_scoring_job(spark, sf001, scratch)
     assert scored.count() == 2 * clips.where(IN.speech_reason().isNull()).count()
-    known = scored.join(clips, "clip_id").where(emotion_code("emotion").isNotNull())
-    assert known.agg(F.avg((F.col("predicted") == emotion_code("emotion")).cast("int"))).first()[0] >= 0.5
+    known = scored.join(clips.select("clip_id", emotion_code("emotion").alias("code")), "clip_id").where("code IS NOT NULL")
+    assert known.agg(F.avg((F.col("predicted") == F.col("code")).cast("int"))).first()[0] >= 0.5
