@@ -30,7 +30,7 @@ LANGUAGE_DOCUMENTS = 300  # about so many sampled documents of each language
 SAMPLE_LINES = 6000
 LINE_CHARS = 600  # of a sampled training line
 EPOCHS = 8
-SLICE_CHARS = 500_000
+SLICE_CHARS = 1_000_000
 UNKNOWN = "und"
 _K2, _K3, _KW = (U(0x9E3779B97F4A7C15), U(0xC2B2AE3D27D4EB4F), U(0x165667B19E3779F9))
 
@@ -42,11 +42,12 @@ def _letters() -> np.ndarray:
 
 @dataclass
 class Features:
-    """Words of some lines: table rows of all their features, where each word's
-    features begin, and the line of each word."""
+    """Words of some lines: table rows of their letter runs, where each word's runs
+    begin, the table row of each whole word, and the line of each word."""
 
-    rows: np.ndarray
+    runs: np.ndarray
     begins: np.ndarray
+    words: np.ndarray
     line: np.ndarray
 
 
@@ -54,21 +55,27 @@ def features(lines: list[str]) -> Features:
     """Row 0 of the table stands for no feature."""
     joined = ("\n" + "\n".join(lines).lower() + "\n\n").encode("utf-32-le", "surrogatepass")
     codes = np.frombuffer(joined, np.uint32)
-    letter = np.where(_letters()[codes], codes, 0).astype(U)
-    inside = letter > 0
+    inside = _letters()[codes]
+    letter = np.where(inside, codes, 0).astype(U)
     begins = np.flatnonzero(inside[1:] & ~inside[:-1])  # the place before each word
-    a, b = letter[:-2], letter[1:-1]
-    c = np.where(b > 0, letter[2:], U(0))
-    shift = U(64 - TABLE_BITS)
-    two = np.where((a > 0) | (b > 0), (mix(a * _K2 + b) >> shift) | U(1), U(0))
-    three = np.where(b > 0, mix(a * _K3 + b * _K2 + c + U(1)) >> shift | U(1), U(0))
     if not len(begins):
-        return Features(np.empty(0, np.int64), begins, begins)
-    place = np.arange(len(a)) - begins[np.maximum(np.searchsorted(begins, np.arange(len(a)), side="right") - 1, 0)]
-    spelled = np.add.reduceat(mix(b + (place.astype(U) << U(32))) * (b > 0), begins)
-    rows = np.stack([two, three, np.zeros_like(two)], axis=1)
-    rows[begins, 2] = mix(spelled * _KW) >> shift | U(1)
-    return Features(rows.astype(np.int64), begins, np.cumsum(codes == 10)[begins] - 1)
+        return Features(np.empty((0, 2), np.int32), begins, begins, begins)
+    shift = U(64 - TABLE_BITS)
+    a, b = letter[begins[0] : -2], letter[begins[0] + 1 : -1]
+    pair = a * _K2 + b * _K3
+    runs = np.empty((len(a), 2), np.int32)
+    runs[:, 0] = (pair >> shift) | U(1)
+    runs[:, 1] = ((pair * _KW + letter[begins[0] + 2 :] * _K2) >> shift) | U(1)
+    within = b > 0
+    after = np.flatnonzero(~within)
+    runs[after, 1] = 0  # three letters from a word's last one would reach into the next word
+    runs[after[a[after] == 0], 0] = 0
+    starts = begins - begins[0]
+    place = np.arange(len(a)) - np.repeat(starts, np.diff(starts, append=len(a)))
+    spelled = (b + (place.astype(U) << U(21))) * _KW
+    spelled = (spelled ^ (spelled >> U(29))) * _K2 * within
+    words = (mix(np.add.reduceat(spelled, starts)) >> shift) | U(1)
+    return Features(runs, starts, words.astype(np.int32), np.cumsum(codes == 10)[begins] - 1)
 
 
 @dataclass
@@ -80,12 +87,12 @@ class Field:
     transitions: np.ndarray
 
     def word_scores(self, found: Features) -> np.ndarray:
-        each = self.weights[found.rows[:, 0]] + self.weights[found.rows[:, 1]] + self.weights[found.rows[:, 2]]
-        return np.add.reduceat(each, found.begins, axis=0)
+        each = self.weights.take(found.runs[:, 0], axis=0)
+        each += self.weights.take(found.runs[:, 1], axis=0)
+        return np.add.reduceat(each, found.begins, axis=0) + self.weights[found.words]
 
-    def marginals(self, found: Features) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's probability for each language, and the expected
-        transitions summed over all chains. All chains advance together."""
+    def _messages(self, found: Features) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Forward and backward messages, local scores and moves; all chains advance together."""
         scores = self.word_scores(found)
         local = np.exp(scores - scores.max(axis=1, keepdims=True))
         move = np.exp(self.transitions)
@@ -104,6 +111,17 @@ class Field:
             at = firsts[: running[t]] + t
             now = (backward[at] * local[at]) @ move.T
             backward[at - 1] = now / now.sum(axis=1, keepdims=True)
+        return forward, backward, local, move
+
+    def marginals(self, found: Features) -> np.ndarray:
+        """Each word's probability for each language."""
+        forward, backward, _, _ = self._messages(found)
+        both = forward * backward
+        return both / both.sum(axis=1, keepdims=True)
+
+    def expectations(self, found: Features) -> tuple[np.ndarray, np.ndarray]:
+        """The marginals, and the expected transitions summed over all chains."""
+        forward, backward, local, move = self._messages(found)
         both = forward * backward
         second = np.flatnonzero(np.diff(found.line, prepend=-1) == 0)
         pairs = forward[second - 1][:, :, None] * move * (local[second] * backward[second])[:, None, :]
@@ -134,17 +152,16 @@ def fit_field(lines: list[str], labels: list[str], seed: int = 5) -> Field:
             wanted = np.repeat(spoken.ravel(), counts.ravel())
             if not len(found.begins):
                 continue
-            likely, moves = field.marginals(found)
+            likely, moves = field.expectations(found)
             gap = np.eye(n)[wanted] - likely
             seen = np.zeros((n, n))
             inner = np.flatnonzero(np.diff(found.line, prepend=-1) == 0)
             np.add.at(seen, (wanted[inner - 1], wanted[inner]), 1)
-            word = np.repeat(np.arange(len(gap)), np.diff(found.begins, append=len(found.rows)))
-            rows = found.rows[found.begins[0]:]
+            word = np.repeat(np.arange(len(gap)), np.diff(found.begins, append=len(found.runs)))
             slope = np.zeros_like(field.weights)
-            for k in range(3):
-                used = rows[:, k] > 0
-                np.add.at(slope, rows[used, k], gap[word[used]].astype(np.float32))
+            np.add.at(slope, found.words, gap.astype(np.float32))
+            for run in found.runs.T:
+                np.add.at(slope, run[run > 0], gap[word[run > 0]].astype(np.float32))
             for value, step, pace in ((field.weights, slope, paces[0]), (field.transitions, seen - moves, paces[1])):
                 step = step / len(some)
                 pace += step**2
@@ -168,7 +185,7 @@ def _predicted(field: Field):
                 found = features([line for part in lines for line in part])
                 if len(found.begins):
                     text_of = np.repeat(np.arange(start, stop), [len(part) for part in lines])[found.line]
-                    np.add.at(votes, text_of, field.marginals(found)[0])
+                    np.add.at(votes, text_of, field.marginals(found))
                 start = stop
             total = votes.sum(axis=1)
             best = votes.argmax(axis=1)

@@ -18,7 +18,7 @@ def test_marginals_match_all_label_sequences():
     field = Field(["a", "b", "c"], rng.normal(size=(1 << 17, 3)), rng.normal(size=(3, 3)))
     found = features(["one Two three", "", "four", "five six"])
     assert found.line.tolist() == [0, 0, 0, 2, 3, 3]
-    got, scores = field.marginals(found)[0], field.word_scores(found)
+    got, scores = field.marginals(found), field.word_scores(found)
     expected = np.zeros((3, 3))
     for path in np.ndindex(3, 3, 3):
         weight = np.exp(sum(scores[t, k] for t, k in enumerate(path)) + field.transitions[path[0], path[1]]
