@@ -97,13 +97,14 @@ def _best_in_block(centres: np.ndarray, k: int):
             signs = (np.unpackbits(bits, axis=1, count=width).astype(np.float32) * 2 - 1) / np.float32(np.sqrt(width))
             reach, align = vectors["reach"].to_numpy(float), vectors["align"].to_numpy(float)
             scale = (reach / align).astype(np.float32)
-            error = ERROR_SCALE * np.sqrt(np.maximum(1 - align**2, 0)) / align / np.sqrt(max(width - 1, 1)) * reach + 1e-5
+            error = ERROR_SCALE * np.sqrt(np.maximum(1 - align**2, 0)) / align / np.sqrt(max(width - 1, 1)) * reach
+            error = (error + 1e-5 * np.linalg.norm(x, axis=1)).astype(np.float32)  # and what single precision loses
             centre = vectors["centre"].to_numpy()
             for start in range(0, len(q), QUERIES_AT_ONCE):
                 some = q[start : start + QUERIES_AT_ONCE]
                 about = (some @ rotation.T).astype(np.float32) @ signs.T * scale + (some @ centres.T).astype(np.float32)[:, centre]
                 for query, query_id, middle in zip(some, queries["query_id"].iloc[start:], about):
-                    margin = np.linalg.norm(query) * error
+                    margin = np.float32(np.linalg.norm(query)) * error
                     other = ids != query_id
                     least = np.where(other, middle - margin, -np.inf)
                     bar = np.partition(least, -k)[-k] if len(least) > k else -np.inf
