@@ -55,13 +55,24 @@ def test_later_copies_of_three_lines_go(spark):
     assert got == {0: (texts[0], 0), 1: ("x\ny", 4), 2: ("a\nb", 0), 3: ("r\nr\nr", 3), 4: ("", 5), 5: (None, 0), 6: ("", 0)}
 
 
-def test_first_copy_of_every_line_survives(spark, data_root):
+def test_passages_inside_paragraphs_go(spark):
+    shared = "The ferry left late. Nobody on the quay had seen it! Was the fog to blame?"
+    texts = [f"First report. {shared} So it ended.", f"  Another day.\nMore news. {shared.replace(' ', '  ')} No answer.\nEnd",
+             "It was J. R. R. Hill.", "Here is J. R. R. Moor."]
+    got = {r["row"]["doc_id"]: r["kept_text"] for r in without_repeated_passages(rows(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "  Another day.\nMore news. No answer.\nEnd", 2: texts[2], 3: texts[3]}
+
+
+def test_first_copy_of_every_sentence_survives(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/odd/documents.parquet")
-    before = documents.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
+
+    def sentences(text):
+        parts = F.explode(F.split(text, r"(?<=[.!?])\s+|\n"))
+        return lambda df: df.select(parts.alias("part")).select(F.btrim("part").alias("part")).filter("part != ''").distinct()
+
     edited = without_repeated_passages(documents)
-    after = edited.select(F.explode(F.split("kept_text", "\n")).alias("line")).distinct()
     assert edited.count() == documents.count()
-    assert before.filter(F.btrim("line") != "").exceptAll(after.filter(F.btrim("line") != "")).count() == 0
+    assert sentences("text")(documents).exceptAll(sentences("kept_text")(edited)).count() == 0
 
 
 def shingles(text):
