@@ -165,8 +165,18 @@ def sampled_encodings(rows: DataFrame, keys: list[str], model_path: str, k: int
     return kept.mapInArrow(run, f"{schema}, sample int, ids array<int>, log_probability double, inclusion double")
 
 
+def _table_encodings(spark: SparkSession, data_dir: str, table: str, keys: list[str]) -> DataFrame:
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sampled_encodings(spark.read.parquet(f"{data_dir}/{table}.parquet"), keys, path)
+
+
+def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four sampled encodings of every text of ``documents``, one for each epoch of
+    training, with the vocabulary in ``TOKENIZER_DIR``."""
+    return _table_encodings(spark, data_dir, "documents", ["doc_id"])
+
+
 def conversation_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four sampled encodings of every turn of ``conversations``, one for each epoch of
     fine-tuning, with the vocabulary in ``TOKENIZER_DIR``."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sampled_encodings(spark.read.parquet(f"{data_dir}/conversations.parquet"), ["conv_id", "turn"], path)
+    return _table_encodings(spark, data_dir, "conversations", ["conv_id", "turn"])
