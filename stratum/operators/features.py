@@ -206,6 +206,25 @@ def score_linear(df: DataFrame, weights: dict[str, float], intercept: float) ->
     })
 
 
+def explain_linear(df: DataFrame, scaler: Scaler, coefficients: dict[str, float], intercept: float, n_reasons: int) -> DataFrame:
+    """Decisions of a linear model of scaled inputs, with what each input adds to them.
+
+    ``contributions`` has (value - mean) times weight for each input, in log-odds;
+    with ``intercept``, the log-odds at the means, they add up to ``margin``. For rows
+    of predicted class 0, ``reasons`` names the ``n_reasons`` lowest negative ones,
+    lowest first, ties in the order of the inputs."""
+    names = list(coefficients)
+    parts = F.array(*[(F.col(c).cast("double") - scaler.means[c]) * (coefficients[c] / scaler.sds[c]) for c in names])
+    rows = df.withColumn("contributions", parts)
+    rows = rows.withColumn("margin", F.aggregate("contributions", F.lit(float(intercept)), lambda total, x: total + x))
+    rows = rows.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))))
+    against = F.sort_array(F.filter(F.transform("contributions", lambda x, i: F.struct(x.alias("x"), i.alias("i"))), lambda c: c["x"] < 0))
+    named = F.transform(F.slice(against, 1, n_reasons), lambda c: F.get(F.array(*map(F.lit, names)), c["i"]))
+    declined = F.col("score") <= 0.5
+    return rows.withColumns({"predicted": (~declined).cast("int"),
+                             "reasons": F.when(declined, named).otherwise(F.array().cast("array<string>"))})
+
+
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

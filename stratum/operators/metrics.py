@@ -206,9 +206,9 @@ def roc_curve(aligned: DataFrame, by: list[str] = BY, positive: int = 1, drop_in
               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """ROC points per group: the origin, then one point per distinct score, descending.
 
-    Groups lacking either class are left out. With ``drop_intermediate`` an
-    inner point is dropped when its (fp, tp) step in equals its step out; the
-    kept points are renumbered from 0.
+    Groups lacking either class are left out. With ``drop_intermediate`` a point
+    between those of the highest and the lowest score is dropped when its (fp, tp)
+    step in equals its step out; the kept points are renumbered from 0.
     """
     sc = score_counts(aligned, by, positive)
     totals = sc.groupBy(*by).agg(F.sum("pos").alias("_tot_pos"), F.sum("neg").alias("_tot_neg")).where(
@@ -225,7 +225,8 @@ def roc_curve(aligned: DataFrame, by: list[str] = BY, positive: int = 1, drop_in
         sc = join_on_keys(sc, heads, by + [BUCKET])
         nneg = F.coalesce(F.col("_nneg"), F.col("_next_head.neg"))
         npos = F.coalesce(F.col("_npos"), F.col("_next_head.pos"))
-        drop = nneg.isNotNull() & (F.col("neg") == nneg) & (F.col("pos") == npos)
+        first = (F.col("neg") == F.col("fp")) & (F.col("pos") == F.col("tp"))
+        drop = ~first & nneg.isNotNull() & (F.col("neg") == nneg) & (F.col("pos") == npos)
         sc = sc.where(~drop).drop("_nneg", "_npos", "_next_head")
     sc = sc.drop(BUCKET)
     pts = row_numbers(sc, by, "score", [], name="point", descending=True, rows_per_bucket=rows_per_bucket)

@@ -85,6 +85,19 @@ def grouped_three_way_split(df: DataFrame, group: str, label: str, test: float,
     return df.join(decided.select(group, "split"), group)
 
 
+def stratified_folds(df: DataFrame, label: str, key: str, folds: int, seed: int = 42) -> DataFrame:
+    """Adds ``fold``, 1 to ``folds``, at random. Fold sizes differ by at most one, in
+    every class and over all rows: classes are dealt one after the other, each row to
+    the next fold."""
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))  # one row per class, over which the window runs
+    counts = counts.withColumn("_before", F.sum("_n").over(Window.orderBy(label)) - F.col("_n"))
+    rows = join_group_values(df.withColumn("_u", keyed_uniform(seed, "fold", key)), counts, [label], F.col(key))
+    rows = rows.withColumn("_ub", F.floor(F.col("_u") * F.ceil(F.col("_n") / ROWS_PER_BUCKET)).cast("long"))
+    ranked = running_sums(rows, [label], [F.col("_u").asc(), F.col(key).asc()], {"_rank": F.lit(1)}, bucket_col="_ub")
+    fold = (F.pmod(F.col("_before") + F.col("_rank") - 1, F.lit(folds)) + 1).cast("int")
+    return ranked.withColumn("fold", fold).drop("_u", "_ub", "_n", "_before", "_rank")
+
+
 def sample_n(df: DataFrame, n: int, seed: int, key: str, tag: str = "sample") -> DataFrame:
     """Exactly ``n`` rows (all if fewer) uniformly without replacement.
 

@@ -71,7 +71,8 @@ def _train_test(spark: SparkSession, data_dir: str, seed: int = SEED):
     return train, test, FE.fit_scaler(train, CREDIT_NUMERIC)
 
 
-def _catalog_spec(spark: SparkSession, data_dir: str, name: str) -> MD.ModelSpec:
+def catalog_spec(spark: SparkSession, data_dir: str, name: str) -> MD.ModelSpec:
+    """Settings of a credit model as the catalog declares them, or its usual ones."""
     specs = {s.name: s for s in MD.specs_from_catalog(read_table(spark, data_dir, "model_catalog"))}
     return specs.get(name) or next(s for s in MD.default_specs() if s.name == name)
 
@@ -79,7 +80,7 @@ def _catalog_spec(spark: SparkSession, data_dir: str, name: str) -> MD.ModelSpec
 def train_and_score(spark: SparkSession, data_dir: str, name: str, seed: int = SEED) -> DataFrame:
     """Fit one catalog credit model on the scaled training part and score the test part."""
     train, test, scaler = _train_test(spark, data_dir, seed)
-    model = MD.fit_pipeline(train, CREDIT_NUMERIC, _catalog_spec(spark, data_dir, name), scaler)
+    model = MD.fit_pipeline(train, CREDIT_NUMERIC, catalog_spec(spark, data_dir, name), scaler)
     return MD.positive_score(model, test).select("application_id", "creditworthy", "score", "predicted")
 
 
@@ -114,7 +115,7 @@ MODEL_ORDER = ["logistic", "tree", "forest", "boosted", "boosted_deep"]
 def compare_models(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Every credit model fitted on the same scaled training rows, scored on the same test rows."""
     train, test, scaler = _train_test(spark, data_dir, seed)
-    models = MD.fit_pipelines(train, CREDIT_NUMERIC, [_catalog_spec(spark, data_dir, n) for n in MODEL_ORDER], scaler)
+    models = MD.fit_pipelines(train, CREDIT_NUMERIC, [catalog_spec(spark, data_dir, n) for n in MODEL_ORDER], scaler)
     out = None
     for name in MODEL_ORDER:
         model = models[name]
@@ -142,7 +143,7 @@ def top_feature_importances(spark: SparkSession, data_dir: str, k: int = 15, see
     train = split.where(F.col("split") == "train")
     scaler = FE.fit_scaler(train, FE.CREDIT_FEATURES)
     names = [n for n in MODEL_ORDER if n != "logistic"]
-    models = MD.fit_pipelines(train, FE.CREDIT_FEATURES, [_catalog_spec(spark, data_dir, n) for n in names], scaler)
+    models = MD.fit_pipelines(train, FE.CREDIT_FEATURES, [catalog_spec(spark, data_dir, n) for n in names], scaler)
     out = []
     for name in names:
         model = models[name]
@@ -154,7 +155,7 @@ def top_feature_importances(spark: SparkSession, data_dir: str, k: int = 15, see
 def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and reload a logistic model and compare both models' scores on every training row."""
     rows = labelled_rows(spark, data_dir)
-    model = MD.fit_pipeline(rows, CREDIT_NUMERIC, _catalog_spec(spark, data_dir, "logistic"))
+    model = MD.fit_pipeline(rows, CREDIT_NUMERIC, catalog_spec(spark, data_dir, "logistic"))
     path = os.path.join(run_dir(spark, "model_save_and_reload"), "model")
     model.write().save(path)
     loaded = PipelineModel.load(path)
@@ -196,7 +197,7 @@ def credit_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                                F.col("creditworthy").cast("double").alias("label"),
                                *[F.get(F.col("f"), i).alias(c) for i, c in enumerate(FE.CREDIT_FEATURES)]).checkpoint()
     scaler = FE.fit_scaler(balanced, FE.CREDIT_FEATURES)
-    models = MD.fit_pipelines(balanced, FE.CREDIT_FEATURES, [_catalog_spec(spark, data_dir, n) for n in MODEL_ORDER],
+    models = MD.fit_pipelines(balanced, FE.CREDIT_FEATURES, [catalog_spec(spark, data_dir, n) for n in MODEL_ORDER],
                               scaler)
     scored = None
     for name in MODEL_ORDER:

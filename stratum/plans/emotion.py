@@ -6,9 +6,10 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators import metrics as M
 from stratum.operators import neural as NN
+from stratum.operators import recurrent as RN
 from stratum.operators import sampling as SA
 from stratum.operators import tensors as TN
 from stratum.sources import ingest as IN
@@ -164,3 +166,25 @@ def emotion_batch_scoring_job(spark: SparkSession, data_dir: str, model_path: st
         score_clips(clips.where("reason IS NULL"), name, model, scaling).write.mode("append").parquet(
             os.path.join(out_dir, "predictions"))
     return spark.read.parquet(os.path.join(out_dir, "predictions"))
+
+
+# Units of the recurrent network that a caller may bring: first and second LSTM layer (a direction), dense layer.
+NETWORK_UNITS = (64, 32, 64)
+
+
+def stand_in_network() -> list[np.ndarray]:
+    """Matrices that need no training: row r, column c of matrix k, counted from 1, is 0.3 sin(rc + k)."""
+    shapes = RN.matrix_shapes(SHAPE[0], *NETWORK_UNITS, N_CLASSES)
+    return [0.3 * np.sin(np.outer(np.arange(1, rows + 1), np.arange(1, columns + 1)) + k) for k, (rows, columns) in enumerate(shapes, 1)]
+
+
+def score_with_own_network(spark: SparkSession, data_dir: str, weights: Sequence[np.ndarray] | str | None = None) -> DataFrame:
+    """Emotion of every usable clip, labelled or not, under a recurrent network trained
+    elsewhere. ``weights`` are its ten matrices or a folder that holds them
+    (``operators.recurrent`` tells their layout); without them a stand-in is used."""
+    if isinstance(weights, str):
+        weights = RN.load_matrices(spark, weights)
+    matrices = RN.checked_matrices(stand_in_network() if weights is None else weights,
+                                   RN.matrix_shapes(SHAPE[0], *NETWORK_UNITS, N_CLASSES))
+    clips = read_table(spark, data_dir, "speech_clips").where(IN.speech_reason().isNull()).select("clip_id", "features")
+    return RN.classify_sequences(clips, "features", SHAPE, matrices).select("clip_id", "predicted", "probabilities")

@@ -352,7 +352,7 @@ ROC_CURVE_SQL = _with_aligned("""
                lead(pos) OVER (PARTITION BY model_name ORDER BY score DESC) AS npos,
                lead(neg) OVER (PARTITION BY model_name ORDER BY score DESC) AS nneg
         FROM s JOIN t USING (model_name))
-, k AS (SELECT * FROM c WHERE NOT (nneg IS NOT NULL AND neg = nneg AND pos = npos))
+, k AS (SELECT * FROM c WHERE NOT (nneg IS NOT NULL AND neg = nneg AND pos = npos AND (tp > pos OR fp > neg)))
 SELECT model_name, 0 AS point, NULL::DOUBLE AS threshold, 0.0 AS fpr, 0.0 AS tpr FROM t
 UNION ALL
 SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY score DESC) AS point, score,

@@ -74,6 +74,14 @@ def test_auc_survives_repartition_and_skew(spark):
         assert abs(a[m] - want) < 1e-12 and abs(b[m] - want) < 1e-12
 
 
+def test_roc_curve_keeps_the_highest_and_lowest_score(spark):
+    from stratum.operators import metrics as M
+    rows = [("m", label, score) for score in (.9, .8, .7, .6) for label in (0, 1)]
+    df = spark.createDataFrame(rows, "model_name string, label int, score double")
+    points = M.roc_curve(df, ["model_name"]).orderBy("point").collect()
+    assert [(r["point"], r["threshold"], r["fpr"]) for r in points] == [(0, None, 0.0), (1, .9, .25), (2, .6, 1.0)]
+
+
 def _brute_roc(labels, scores):
     pts = [(None, 0.0, 0.0)]
     P, N = sum(labels), len(labels) - sum(labels)
@@ -85,8 +93,8 @@ def _brute_roc(labels, scores):
     kept, tp, fp = [], 0, 0
     for i, (s, pos, neg) in enumerate(steps):
         tp, fp = tp + pos, fp + neg
-        last = i == len(steps) - 1
-        if not last and (neg, pos) == (steps[i + 1][2], steps[i + 1][1]):
+        inner = 0 < i < len(steps) - 1
+        if inner and (neg, pos) == (steps[i + 1][2], steps[i + 1][1]):
             continue
         kept.append((s, fp / N, tp / P))
     return pts + kept
