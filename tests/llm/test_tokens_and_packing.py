@@ -5,12 +5,14 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from stratum.llm import subwords
 from stratum.llm.packing import CAPACITY, best_fit, packed, packed_documents, packing_plan
-from stratum.llm.subwords import PieceLattice, sampled_encodings, sampled_segmentations
+from stratum.llm.subwords import Vocabulary, sampled_encodings
 from stratum.llm.tokens import TextIds
 
 ODD = [None, "", " ", "it's Don't I'LL x", "İstanbul ΑΣ ﬁn é ́a", "<|endoftext|> a", "x\x1cy\x85z\r\n\tq", "日本 １２３ ½$$$a--b__c",
@@ -23,8 +25,13 @@ def word_file():
 
 
 @pytest.fixture(scope="module")
-def lattice():
-    return PieceLattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+def piece_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+@pytest.fixture(scope="module")
+def vocabulary(piece_file):
+    return Vocabulary(piece_file)
 
 
 def plain_ids(path, texts):
@@ -77,44 +84,61 @@ def test_plans_hold_the_histogram(seed):
         assert (held == counts).all()
 
 
-def all_segmentations(chunks):
-    out = {(): 0.0}
-    for chunk in chunks:
-        ways = {(): (0, 0.0)}
-        done = {}
-        while ways:
-            longer = {}
-            for ids, (i, weight) in ways.items():
-                if i == len(chunk) - 1:
-                    done[ids] = weight - chunk[0][0]
-                for j, more, w in chunk[i][1]:
-                    longer[ids + more] = (j, weight + w)
-            ways = longer
-        out = {a + b: x + y for a, x in out.items() for b, y in done.items()}
-    return out
-
-
-def test_samples_follow_the_lattice(lattice):
-    chunks = lattice.chunks("on tea")
-    every = all_segmentations(chunks)
-    assert math.isclose(sum(map(math.exp, every.values())), 1)
-    pieces = 0.0
-    for seed in range(3000):
-        samples = sampled_segmentations(chunks, 4, random.Random(seed))
-        assert len({tuple(ids) for ids, _, _ in samples}) == 4
+def all_segmentations(path, text):
+    """Every way to write ``text`` in pieces, with its log-probability."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+    ranks = range(model.get_piece_size())
+    pieces = {model.id_to_piece(i): i for i in ranks if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+    in_bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ranks if model.is_byte(i)}
+    weigh = [1 / (rank + 10) for rank in ranks]
+    text = "▁" + text.replace(" ", "▁")
+    done, ways = {}, {(): (0, 1.0)}
+    while ways:
+        longer = {}
+        for ids, (at, weight) in ways.items():
+            if at == len(text):
+                done[ids] = weight
+                continue
+            for end in range(at + 1, len(text) + 1):
+                if (piece := pieces.get(text[at:end])) is not None:
+                    longer[(*ids, piece)] = (end, weight * weigh[piece] / sum(weigh))
+            if text[at] not in pieces:
+                spelled = [in_bytes[b] for b in text[at].encode()]
+                longer[(*ids, *spelled)] = (at + 1, weight * (weigh[-1] / sum(weigh)) ** len(spelled))
+        ways = longer
+    return {ids: math.log(weight / sum(done.values())) for ids, weight in done.items()}
+
+
+@pytest.mark.parametrize("near", [1, 50])
+@pytest.mark.parametrize("text", ["on tea", "a b c 😀!"])
+def test_samples_follow_the_lattice(vocabulary, piece_file, monkeypatch, text, near):
+    monkeypatch.setattr(subwords, "NEAR", near)  # with 1, all but the first word share one set
+    every = all_segmentations(piece_file, text)
+    found = subwords.sampled_segmentations(vocabulary, [text] * 6000, list(range(6000)), 4)
+    pieces, first = 0.0, Counter()
+    for samples in found:
+        assert len({tuple(ids) for ids, _, _ in samples}) == min(4, len(every))
         assert all(math.isclose(every[tuple(ids)], weight, abs_tol=1e-9) for ids, weight, _ in samples)
-        pieces += sum(math.exp(weight) / score * len(ids) for ids, weight, score in samples) / 3000
-    assert abs(pieces - sum(math.exp(w) * len(ids) for ids, w in every.items())) < 0.02
-    few = sampled_segmentations(lattice.chunks("x"), 50, random.Random(0))
-    assert len(few) == len(all_segmentations(lattice.chunks("x"))) and {score for _, _, score in few} == {1.0}
+        pieces += sum(math.exp(weight) / score * len(ids) for ids, weight, score in samples) / 6000
+        first[tuple(samples[0][0])] += 1
+    assert abs(pieces - sum(math.exp(w) * len(ids) for ids, w in every.items())) < 0.03
+    assert all(abs(first[ids] / 6000 - math.exp(w)) < 0.03 for ids, w in every.items())
+
+
+def test_short_texts_give_all_their_segmentations(vocabulary, piece_file):
+    for text in ("x", "on it", "é 日"):
+        every = all_segmentations(piece_file, text)
+        samples = subwords.sampled_segmentations(vocabulary, ["", text], [1, 2], len(every) + 5)[1]
+        assert {tuple(ids) for ids, _, _ in samples} == set(every) and {score for _, _, score in samples} == {1.0}
 
 
-def test_encodings_decode_to_the_text(spark, lattice):
+def test_encodings_decode_to_the_text(spark, vocabulary, piece_file):
     texts = ["a  b   c", " lead", "tail ", "日本\n\n語 é😀", "\t x", "", None, "so on " * 500, "z" * 3000]
     rows = spark.createDataFrame([(i % 8, i, t, 2.0) for i, t in enumerate(texts)], "a int, b int, text string, sample double")
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    got = sampled_encodings(rows, ["a", "b"], path).collect()
-    assert all(lattice.decode(r["ids"]) == (texts[r["b"]] or "") for r in got)
+    got = sampled_encodings(rows, ["a", "b"], piece_file).collect()
+    assert all(vocabulary.decode(r["ids"]) == (texts[r["b"]] or "") for r in got)
     assert len({(r["b"], tuple(r["ids"])) for r in got}) == len(got) and {r["b"] for r in got} == set(range(len(texts)))
-    again = sampled_encodings(rows.repartition(5), ["a", "b"], path).collect()
+    again = sampled_encodings(rows.repartition(5), ["a", "b"], piece_file).collect()
     assert sorted(map(str, again)) == sorted(map(str, got))
