@@ -1,6 +1,6 @@
 """Verdicts on URLs from path templates learned per host.
 
-The first segments of all paths of a host form a tree. Segments that are rare
+The segments of all paths of a host form a tree. Segments that are rare
 under their parent, such as numbers and titles, become wildcards. Going down the
 tree, a branch whose labelled share of unwanted pages does not differ clearly
 from its parent's is merged with its siblings and takes the parent's estimate;
@@ -19,7 +19,6 @@ from stratum.functions.groups import join_group_values
 from stratum.sources.storage import saved
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-DEPTH = 3  # path segments in the tree; deeper ones do not tell templates apart
 LITERAL_SHARE = 0.05  # of its parent's pages that a segment needs to stay as it is
 LITERAL_PAGES = 10
 PRIOR_PAGES = 20.0  # weight of the parent's estimate
@@ -47,44 +46,56 @@ def fixed_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return F.coalesce(*[F.when(fits(rule), F.lit(rule)) for rule in ordered], F.lit(None).cast("string"))
 
 
-def with_templates(paths: DataFrame) -> DataFrame:
-    """``paths`` (host, segments, pages) with ``t1`` to ``t<DEPTH>``: the template of
-    each path down to that depth."""
-    now = paths.withColumn("t0", F.lit(""))
-    for depth in range(1, DEPTH + 1):
-        above = f"t{depth - 1}"
-        now = now.withColumn("segment", F.coalesce(F.get("segments", F.lit(depth - 1)), F.lit("")))
-        own = now.groupBy("host", above, "segment").agg(F.sum("pages").alias("own_pages"))
-        all_ = own.groupBy("host", above).agg(F.sum("own_pages").alias("all_pages"))
-        literal = (join_group_values(own, all_, ["host", above], F.col("segment"))
-                   .filter((F.col("own_pages") >= LITERAL_PAGES) & (F.col("own_pages") >= LITERAL_SHARE * F.col("all_pages")))
-                   .select("host", above, "segment", F.lit(True).alias("literal")))
-        now = (join_group_values(now, literal, ["host", above, "segment"], F.hash("segments"))
-               .withColumn(f"t{depth}", F.concat(above, F.when(F.col("segment") == "", F.lit("")).otherwise(F.concat(
-                   F.lit("/"), F.when(F.col("literal"), F.col("segment")).otherwise(F.lit("*"))))))
-               .drop("literal", "segment"))
-    return now
-
-
-def template_estimates(paths: DataFrame) -> DataFrame:
-    """host, template (at full depth) and the estimated share of unwanted pages,
-    from ``paths`` with templates and counts ``labelled`` and ``unwanted``."""
-    counts = [F.sum("labelled").alias("labelled"), F.sum("unwanted").alias("unwanted")]
-    everywhere = paths.agg(((F.coalesce(F.sum("unwanted"), F.lit(0)) + 1) / (F.coalesce(F.sum("labelled"), F.lit(0)) + 2))
-                           .alias("estimate"))
-    above = paths.select("host").distinct().withColumn("t", F.lit("")).crossJoin(everywhere)  # of one row
-    keys: list[str] = []
-    for depth in range(DEPTH + 1):
-        keys = [f"t{k}" for k in range(depth + 1)]
-        own = paths.groupBy("host", *keys).agg(*counts)
-        parent = keys[-2] if depth else "t0"
-        joined = join_group_values(own, above.withColumnRenamed("t", parent), ["host", parent], F.hash(*keys))
-        n, expected = F.col("labelled"), F.col("estimate")
-        clear = F.abs(F.col("unwanted") - n * expected) > CLEAR_DIFFERENCE * F.sqrt(n * expected * (1 - expected))
-        smoothed = (F.col("unwanted") + PRIOR_PAGES * expected) / (n + PRIOR_PAGES)
-        above = joined.select("host", F.col(keys[-1]).alias("t"), F.when(clear, smoothed).otherwise(expected).alias("estimate"))
-        above = above.groupBy("host", "t").agg(F.max("estimate").alias("estimate"))
-    return above.withColumnRenamed("t", "template")
+def _changed(labelled: Column, unwanted: Column, expected: Column) -> Column:
+    """The estimate of a branch: ``expected``, its parent's, unless its own labels differ clearly."""
+    clear = F.abs(unwanted - labelled * expected) > CLEAR_DIFFERENCE * F.sqrt(labelled * expected * (1 - expected))
+    return F.when(clear, (unwanted + PRIOR_PAGES * expected) / (labelled + PRIOR_PAGES)).otherwise(expected)
+
+
+def _split(branches: DataFrame) -> DataFrame:
+    """One step down the tree. ``branches`` has paths (host, segments and counts) with
+    the template they share so far, the rest of their segments, and the template's
+    estimate and labels (``known``). What all paths of a branch have in common is
+    skipped, so each step splits it."""
+    keys = ["host", "template"]
+    same = F.zip_with("low", "high", lambda a, b: a.eqNullSafe(b))
+    shared = F.coalesce(F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1, F.size("low")).cast("int")
+    whole = branches.groupBy(*keys).agg(F.sum("pages").alias("all_pages"), F.min("rest").alias("low"), F.max("rest").alias("high"))
+    whole = whole.select(*keys, "all_pages", shared.alias("shared"), F.slice("low", 1, shared).alias("common"))
+    now = join_group_values(branches, whole, keys, F.hash("segments")).withColumns({
+        "segment": F.coalesce(F.get("rest", F.col("shared")), F.lit("")), "rest": F.slice("rest", F.col("shared") + 2, F.size("rest"))})
+    own = now.groupBy(*keys, "segment").agg(F.sum("pages").alias("own_pages"), F.max("all_pages").alias("all_pages"))
+    stays = (F.col("own_pages") >= LITERAL_PAGES) & (F.col("own_pages") >= LITERAL_SHARE * F.col("all_pages"))
+    literal = own.filter(stays & (F.col("segment") != "")).select(*keys, "segment", F.lit(True).alias("literal"))
+    name = F.when(F.col("segment") == "", F.lit("")).when(F.col("literal"), F.col("segment")).otherwise(F.lit("*"))
+    now = join_group_values(now, literal, [*keys, "segment"], F.hash("segments")).withColumn(
+        "template", F.concat_ws("/", "template", F.array_join("common", "/"), name)).drop("segment", "shared", "common", "all_pages", "literal")
+    children = now.groupBy(*keys).agg(
+        *[F.sum(c).alias(f"child_{c}") for c in ("pages", "labelled", "unwanted")], F.max(F.size("rest")).alias("further"))
+    now = join_group_values(now, children, keys, F.hash("segments"))
+    labelled = F.col("child_labelled")
+    return now.select(
+        "host", "segments", "pages", "labelled", "unwanted", "template", "rest", F.when(labelled < F.col("known"), _changed(
+            labelled, F.col("child_unwanted"), F.col("estimate"))).otherwise(F.col("estimate")).alias("estimate"), labelled.alias("known"),
+        ((F.col("child_pages") >= LITERAL_PAGES) & (labelled > 0) & (F.col("further") > 0)).alias("open"))
+
+
+def path_estimates(paths: DataFrame) -> DataFrame:
+    """host, segments and the estimated share of unwanted pages for each of ``paths``
+    (host, segments, pages, labelled, unwanted), by its template.
+
+    A branch is split further while it has further segments, a label, and pages enough
+    for a segment to stay as it is, however deep it lies."""
+    everywhere = paths.agg(((F.coalesce(F.sum("unwanted"), F.lit(0)) + 1) / (F.coalesce(F.sum("labelled"), F.lit(0)) + 2)).alias("estimate"))
+    hosts = paths.groupBy("host").agg(F.sum("labelled").alias("known"), F.sum("unwanted").alias("bad")).crossJoin(everywhere)  # of one row
+    hosts = hosts.select("host", "known", _changed(F.col("known"), F.col("bad"), F.col("estimate")).alias("estimate"))
+    now = saved(join_group_values(paths, hosts, ["host"], F.hash("segments")).withColumns(
+        {"template": F.lit(""), "rest": F.col("segments"), "open": F.col("known") > 0}), "url-branches")
+    done = now.filter("NOT open").select("host", "segments", "estimate")
+    while not now.filter("open").isEmpty():
+        now = saved(_split(now.filter("open").drop("open")), "url-branches")
+        done = done.union(now.filter("NOT open").select("host", "segments", "estimate"))
+    return done
 
 
 def url_verdicts(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -96,16 +107,14 @@ def url_verdicts(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) ->
     rules blocks. Repeated rows get the same verdict."""
     url = F.col("url")
     parts = [host_of(url).alias("host"), path_of(url).alias("path")]
-    segments = F.slice(F.array_remove(F.split("path", "/"), ""), 1, DEPTH).alias("segments")
+    segments = F.array_remove(F.split("path", "/"), "").alias("segments")
     seen = pages.select(*parts).select("host", segments, F.lit(1).alias("pages"), F.lit(0).alias("labelled"),
                                        F.lit(0).alias("unwanted"))
     told = labels.filter("unwanted IS NOT NULL").select(*parts, "unwanted").select(
         "host", segments, F.lit(0).alias("pages"), F.lit(1).alias("labelled"), F.col("unwanted").cast("int").alias("unwanted"))
-    paths = saved(with_templates(seen.union(told).groupBy("host", "segments").agg(
-        *[F.sum(c).alias(c) for c in ("pages", "labelled", "unwanted")])), "url-paths")
-    blocked = saved(template_estimates(paths).filter(F.col("estimate") >= BLOCKED_FROM), "blocked-templates")
-    bad_paths = (join_group_values(paths.withColumnRenamed(f"t{DEPTH}", "template"), blocked, ["host", "template"],
-                                   F.hash("segments")).filter("estimate IS NOT NULL").select("host", "segments", "estimate"))
+    paths = saved(seen.union(told).groupBy("host", "segments").agg(
+        *[F.sum(c).alias(c) for c in ("pages", "labelled", "unwanted")]), "url-paths")
+    bad_paths = path_estimates(paths).filter(F.col("estimate") >= BLOCKED_FROM)
     rows = pages.select("page_id", *parts).select("*", segments, fixed_rule(F.col("host"), F.col("path"), list(rules)).alias("rule"))
     judged = join_group_values(rows, bad_paths, ["host", "segments"], F.col("page_id"))
     by_rule = reduce(lambda a, rule: F.when(F.col("rule") == rule, F.lit(rules[rule])).otherwise(a), rules, F.lit(None).cast("string"))

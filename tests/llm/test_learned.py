@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from stratum.llm.language import Field, features, predicted_languages
 from stratum.llm.nearest_vectors import nearest_vectors
 from stratum.llm.page_text import main_texts, page_lines, shared_lines
-from stratum.llm.url_templates import RULES, url_verdicts
+from stratum.llm.url_templates import RULES, path_estimates, url_verdicts
 
 
 def test_marginals_match_all_label_sequences():
@@ -84,6 +85,54 @@ def test_url_rules_and_learned_templates(spark):
     assert url_verdicts(pages, labels.limit(0), RULES).count() == len(urls)
 
 
+@pytest.mark.parametrize("above", ["a/b/c", "/".join("abcdefgh" * 40), ""])
+def test_branches_are_told_apart_at_any_depth(spark, above):
+    urls = [(k, f"http://s.io/{above}/{('good', 'bad', 'fine')[k % 3]}/{k}") for k in range(600)]
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    labels = spark.createDataFrame([(url, k % 3 == 1) for k, url in urls], "url string, unwanted boolean")
+    verdicts = url_verdicts(pages, labels.sample(0.7, 1), {}).collect()
+    assert {r["page_id"]: r["verdict"] for r in verdicts} == {k: "block" if k % 3 == 1 else "allow" for k in range(600)}
+
+
+def plain_estimates(paths):
+    """Estimates by walking down the tree of one host's paths: (segments, pages, labelled, unwanted)."""
+    def changed(part, expected):
+        n, bad = sum(p[2] for p in part), sum(p[3] for p in part)
+        return (bad + 20 * expected) / (n + 20) if abs(bad - n * expected) > 2 * (n * expected * (1 - expected)) ** 0.5 else expected
+
+    def walk(part, depth, expected):
+        known = sum(p[2] for p in part)
+        if known == 0 or sum(p[1] for p in part) < 10 and depth or all(len(p[0]) <= depth for p in part):
+            return {p[0]: expected for p in part}
+        while len({p[0][depth : depth + 1] for p in part}) == 1:
+            depth += 1
+        pages, groups = Counter(), defaultdict(list)
+        for p in part:
+            pages[p[0][depth : depth + 1]] += p[1]
+        for p in part:
+            own = pages[p[0][depth : depth + 1]]
+            groups[p[0][depth : depth + 1] if own >= 10 and own >= 0.05 * sum(pages.values()) or len(p[0]) <= depth else "*"].append(p)
+        out = {}
+        for group in groups.values():
+            fewer = sum(p[2] for p in group) < known
+            out |= walk(group, depth + 1, changed(group, expected) if fewer else expected)
+        return out
+
+    return walk(paths, 0, changed(paths, (sum(p[3] for p in paths) + 1) / (sum(p[2] for p in paths) + 2)))
+
+
+def test_estimates_equal_a_walk_down_the_tree(spark):
+    rng = np.random.default_rng(6)
+    paths = {}
+    for _ in range(500):
+        segments = tuple("xyzuvw"[int(k)] for k in rng.integers(0, 4, rng.integers(0, 6)) ** 2 // 2)
+        labelled = int(rng.integers(0, 4))
+        paths[segments] = (segments, int(rng.integers(labelled, 9)), labelled, labelled if "z" in segments[2:] else 0)
+    rows = spark.createDataFrame([("h", list(s), *n) for s, *n in paths.values()], "host string, segments array<string>, pages long, labelled long, unwanted long")
+    got = {tuple(r["segments"]): r["estimate"] for r in path_estimates(rows).collect()}
+    assert got == pytest.approx(plain_estimates(list(paths.values()))) and len({round(x, 6) for x in got.values()}) > 4
+
+
 def test_page_lines_leave_furniture_out():
     page = """<html><head><title>T</title><style>p{}</style></head><body class="page"><nav><ul><li>Menu</ul></nav>
     <div class='ad big'><div>Buy</div> now</div><article><h1>A &amp; B</h1><p>one<b>two</b>
