@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stratum.llm import page_text
 from stratum.llm.language import Field, features, predicted_languages
 from stratum.llm.nearest_vectors import nearest_vectors
 from stratum.llm.page_text import main_texts, page_lines, shared_lines
@@ -142,7 +143,9 @@ def test_page_lines_leave_furniture_out():
     assert page_lines("plain &lt;text&gt;") == [("plain <text>", False)] and page_lines("") == []
 
 
-def test_shared_lines_are_a_longest_common_subsequence():
+@pytest.mark.parametrize("table_bits", [1, 1 << 28])
+def test_shared_lines_are_a_longest_common_subsequence(monkeypatch, table_bits):
+    monkeypatch.setattr(page_text, "TABLE_BITS", table_bits)  # with 1, pages are always halved
     rng = np.random.default_rng(2)
     for _ in range(200):
         a, b = (["abc"[k] for k in rng.integers(0, 3, rng.integers(0, 9))] for _ in range(2))
@@ -165,6 +168,29 @@ def test_neighbouring_pages_lose_shared_lines(spark):
     assert got[9] == "Site menu Story 9 More 9 All rights" and got[10] == ""
 
 
+@pytest.mark.parametrize("partitions", [1, 7, 60])
+def test_pages_lose_shared_lines_however_the_table_is_cut(spark, partitions):
+    """Pages without marked articles lose the menu of their neighbours, which may have one."""
+    plain = "<div>Site menu</div><p>Story {0}</p><div>All rights</div>"
+    marked = "<div>Site menu</div><article><p>Story {0}</p></article><div>All rights</div>"
+    rows = [(k, f"http://h{k % 2}.example/{k:03}", (marked if k % 3 == 0 else plain).format(k)) for k in range(80)]
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {k: f"Story {k}" for k in range(80)}
+
+
+def test_pages_of_very_many_lines_and_none_at_all(spark):
+    rows = [(k, f"http://h.example/{k}", "<p>Menu</p>" + "".join(f"<p>{k} {i % 9000}</p>" for i in range(20_000))) for k in range(2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert all(r["text"].startswith(f"{r['page_id']} 0 ") and len(r["text"].split()) == 40_000 for r in main_texts(pages).collect())
+    assert main_texts(pages.limit(0)).count() == 0
+
+
 def test_articles_of_the_table(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
     source = {r["page_id"]: r["html"] for r in pages.collect()}
