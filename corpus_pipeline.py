@@ -21,10 +21,14 @@ from stratum.llm.repeated_passages import without_repeated_passages
 from stratum.sources.storage import saved
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``rejected``; rows without a
-    doc_id stay, and rows that share one go together."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a doc_id that also tells different texts under one number apart."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key, as in ``_keyed``, is among ``keys``."""
+    return docs.join(keys.select(F.col("doc_id").alias("_key")).distinct(), F.xxhash64("doc_id", "text") == F.col("_key"), "left_anti")
 
 
 def _with_text(docs: DataFrame, edited: DataFrame, text: Column) -> DataFrame:
@@ -36,7 +40,7 @@ def _with_text(docs: DataFrame, edited: DataFrame, text: Column) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return _without(docs, rated_documents(docs).filter(~F.col("kept")))
+    return _without(docs, rated_documents(_keyed(docs)).filter(~F.col("kept")))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +51,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return _without(docs, near_duplicate_groups(docs).filter(~F.col("kept")))
+    """One document of each group of near-duplicates, and one of equal rows."""
+    groups = near_duplicate_groups(_keyed(docs)).groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    groups = saved(groups.filter("NOT kept OR n > 1"), "near-duplicate-keys")
+    repeated = groups.filter("kept").select(F.col("doc_id").alias("_key"))
+    key = F.xxhash64("doc_id", "text")
+    once = (docs.join(repeated, key == F.col("_key"), "left_semi").groupBy(key.alias("_key"))
+            .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return _without(docs, groups).union(once)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
