@@ -15,10 +15,12 @@ queries, so no task holds more than a block of either.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 16_384
 QUERIES_AT_ONCE = 256
 ERROR_SCALE = 3.0  # standard deviations; about one estimate in 700 falls shorter
-_INDEX = "vec_id long, vector binary, centre int, bits binary, reach float, align float"
+_INDEX = "vec_id long, vector binary, centre int, bits binary, reach float, align float, width int"
 
 
 def _usable(vector: Column) -> Column:
@@ -54,6 +56,7 @@ def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
 
 
+@lru_cache(8)
 def _rotation(width: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(width).normal(size=(width, width)))[0]
 
@@ -62,34 +65,41 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).astype(float)
 
 
-def _indexed(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    width = centres.shape[1]
-    rotation = _rotation(width)
+def _of_width(centres: dict[int, np.ndarray], width: int) -> np.ndarray:
+    """The centres for vectors of one length; the origin, if the sample had none such."""
+    return centres.get(width, np.zeros((1, width)))
 
+
+def _indexed(vectors: DataFrame, centres_of: dict[int, np.ndarray]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch.column(1), width)
-            centre = _nearest_centre(x, centres)
-            turned = (x - centres[centre]) @ rotation.T
-            reach = np.linalg.norm(turned, axis=1)
-            align = np.abs(turned).sum(axis=1) / np.maximum(reach, 1e-300) / np.sqrt(width)
-            bits = np.packbits(turned > 0, axis=1)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([v.tobytes() for v in x]), pa.array(centre.astype(np.int32)),
-                pa.array([b.tobytes() for b in bits]), pa.array(reach.astype(np.float32)),
-                pa.array(np.where(reach > 0, align, 1).astype(np.float32))],
-                ["vec_id", "vector", "centre", "bits", "reach", "align"])
+            widths = pc.list_value_length(batch.column(1))
+            for width in pc.unique(widths).to_pylist():
+                yield encoded(batch.filter(pc.equal(widths, width)), width)
+
+    def encoded(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+        x = _matrix(batch.column(1), width)
+        centres = _of_width(centres_of, width)
+        centre = _nearest_centre(x, centres)
+        turned = (x - centres[centre]) @ _rotation(width).T
+        reach = np.linalg.norm(turned, axis=1)
+        align = np.abs(turned).sum(axis=1) / np.maximum(reach, 1e-300) / np.sqrt(width)
+        bits = np.packbits(turned > 0, axis=1)
+        return pa.RecordBatch.from_arrays([
+            batch.column(0), pa.array([v.tobytes() for v in x]), pa.array(centre.astype(np.int32)),
+            pa.array([b.tobytes() for b in bits]), pa.array(reach.astype(np.float32)),
+            pa.array(np.where(reach > 0, align, 1).astype(np.float32)), pa.array([width] * len(x), pa.int32())],
+            ["vec_id", "vector", "centre", "bits", "reach", "align", "width"])
 
     return vectors.mapInArrow(run, _INDEX)
 
 
-def _best_in_block(centres: np.ndarray, k: int):
-    width = centres.shape[1]
-    rotation = _rotation(width)
-
+def _best_in_block(centres_of: dict[int, np.ndarray], k: int):
     def run(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(vectors) and len(queries):
+            width = int(vectors["width"].iloc[0])
+            centres, rotation = _of_width(centres_of, width), _rotation(width)
             x = np.frombuffer(b"".join(vectors["vector"])).reshape(-1, width)
             q = np.frombuffer(b"".join(queries["query"])).reshape(-1, width)
             ids = vectors["vec_id"].to_numpy()
@@ -124,21 +134,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
 
     Returns query_id, rank (from 1), vec_id and score, nearest first and ties to
     the smaller vec_id; fewer rows where there are fewer other vectors. Null,
-    zero and non-finite vectors and those of another length than the first of
-    the sample take no part, nor does a null vec_id. Rows with equal vec_id are
-    separate candidates, but never for a query of that id.
+    zero and non-finite vectors take no part, nor does a null vec_id. Vectors of
+    different lengths have no inner product, so each length is searched by itself.
+    Rows with equal vec_id are separate candidates, but never for a query of that id.
     """
     usable = vectors.filter(_usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
         is_query.alias("is_query"))
     sample = [row[0] for row in usable.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(SAMPLE).collect()]
-    width = len(sample[0]) if sample else 1
-    centres = _centres(np.array([v for v in sample if len(v) == width] or [[0.0]]))
-    usable = usable.filter(F.size("embedding") == width)
-
+    centres = {width: _centres(np.array([v for v in sample if len(v) == width])) for width in set(map(len, sample))}
     index = saved(_indexed(usable.select("vec_id", "embedding"), centres), "vector-index")
     queries = index.join(usable.filter("is_query").select("vec_id").distinct(), "vec_id", "left_semi").select(
-        F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).dropDuplicates(["query_id"])
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("width").alias("query_width")).dropDuplicates(["query_id"])
     vector_blocks, query_blocks = (t.count() // size + 1 for t, size in ((index, BLOCK_VECTORS), (queries, BLOCK_QUERIES)))
 
     def dealt(rows: DataFrame, row_id: str, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
@@ -146,8 +153,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
             other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
 
     keys = ["vector_block", "query_block"]
-    best = (dealt(index, "vec_id", keys[0], vector_blocks, keys[1], query_blocks).groupBy(*keys)
-            .cogroup(dealt(queries, "query_id", keys[1], query_blocks, keys[0], vector_blocks).groupBy(*keys))
+    best = (dealt(index, "vec_id", keys[0], vector_blocks, keys[1], query_blocks).groupBy(*keys, "width")
+            .cogroup(dealt(queries, "query_id", keys[1], query_blocks, keys[0], vector_blocks).groupBy(*keys, "query_width"))
             .applyInPandas(_best_in_block(centres, k), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

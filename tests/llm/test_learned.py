@@ -68,6 +68,16 @@ def test_many_equal_vectors_tie_by_id(spark):
     assert nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_of_other_lengths_are_searched_apart(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, [float(x) for x in rng.normal(size=5 if i in (0, 3) else 2 if i == 7 else 8)]) for i in range(103)]
+    got = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 10, 20).collect()
+    for query in range(10):
+        others = {i for i, v in rows if i != query and len(v) == len(rows[query][1])}
+        found = {r["vec_id"] for r in got if r["query_id"] == query}
+        assert len(found) == min(20, len(others)) and found <= others
+
+
 def test_url_rules_and_learned_templates(spark):
     urls = ["http://A.NET/x", "https://www.example.net/en/1?q", "http://example.com/de/", "http://b.example.com/den/", "http://x.org/fr/a#b",
             "http://net", None, "no host", "http://notexample.net", "http://s.io/good/7", "http://s.io/bad/8", "http://s.io/new/8/9/10/11"]
