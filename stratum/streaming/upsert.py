@@ -2,77 +2,38 @@
 
 The table holds one row per (model_name, record_id): the prediction with the
 latest scored_at (ties to the larger prediction_id) and the distinct prediction
-ids seen for the pair. A merge reduces its increment to such rows and adds them
-as a new part; it reads and rewrites nothing else. Readers combine the parts by
-one keyed aggregate. Reducing and combining are idempotent and order-free, so
-re-running an increment, or merging increments in any order or grouping, gives
-the same table. ``compact`` folds all parts into one now and then.
-
-Every part has a name of its own and counts only once its write has succeeded,
-so an attempt that died half-way is never read and never in the way.
+ids seen for the pair. A merge reduces its increment to such rows for each month
+of scoring and appends them as Parquet; it reads and rewrites nothing else. Readers
+combine them by one keyed aggregate. Reducing and combining are idempotent and
+order-free, so re-running an increment, or merging increments in any order or
+grouping, gives the same table. Spark commits an append as a whole, so one that
+died half-way is never read.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.sources.storage import exists, list_names, read_text, write_text
-
 KEY = ["model_name", "record_id"]
+SCHEMA = ("model_name string, record_id long, p struct<scored_at: timestamp, prediction_id: long, task: string, predicted: int, "
+          "score: double, probabilities: array<double>>, ids array<long>")
 
 
-def _as_table_rows(log: DataFrame) -> DataFrame:
-    return log.select(*KEY, F.struct("scored_at", "prediction_id", "task", "predicted", "score",
-                                     "probabilities").alias("p"), F.array("prediction_id").alias("ids"))
-
-
-def _combine(rows: DataFrame) -> DataFrame:
+def _combine(rows: DataFrame, *by: str) -> DataFrame:
     # collect_set merges equal id lists inside the map-side step, so repeated
     # deliveries of one prediction never pile up in one task.
-    return rows.groupBy(*KEY).agg(F.max("p").alias("p"), F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
-
-
-def parts(spark: SparkSession, table_path: str) -> list[str]:
-    """Names of the written parts that no compaction has replaced."""
-    names = list_names(spark, table_path)
-    written = {n for n in names if n.startswith("part=") and exists(spark, os.path.join(table_path, n, "_SUCCESS"))}
-    for n in names:
-        if n.startswith("replaced=") and exists(spark, os.path.join(table_path, n, "_SUCCESS")):
-            written -= set(read_text(spark, os.path.join(table_path, n)).split(","))
-    return sorted(written)
-
-
-def _add(rows: DataFrame, table_path: str) -> str:
-    name = f"part={uuid.uuid4().hex}"
-    _combine(rows).write.mode("errorifexists").parquet(os.path.join(table_path, name))
-    return name
-
-
-def _rows(spark: SparkSession, table_path: str, names: list[str]) -> DataFrame:
-    return spark.read.parquet(*[os.path.join(table_path, n) for n in names])
-
-
-def merge(spark: SparkSession, table_path: str, increment: DataFrame) -> str:
-    """Upsert ``increment`` (prediction_log rows) into the table; returns the new part's name."""
-    return _add(_as_table_rows(increment), table_path)
+    return rows.groupBy(*KEY, *by).agg(F.max("p").alias("p"), F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
 
 
-def compact(spark: SparkSession, table_path: str) -> None:
-    """Fold all parts into one. The old ones stay on disk but are read no more."""
-    old = parts(spark, table_path)
-    if len(old) > 1:
-        _add(_rows(spark, table_path, old), table_path)
-        write_text(spark, os.path.join(table_path, f"replaced={uuid.uuid4().hex}"), ",".join(old))
+def merge(table_path: str, increment: DataFrame) -> None:
+    """Upsert ``increment`` (prediction_log rows) into the table."""
+    rows = increment.select(*KEY, F.date_format("scored_at", "yyyy-MM").alias("month"), F.struct(
+        "scored_at", "prediction_id", "task", "predicted", "score", "probabilities").alias("p"), F.array("prediction_id").alias("ids"))
+    _combine(rows, "month").write.mode("append").partitionBy("month").parquet(table_path)
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    names = parts(spark, table_path)
-    if not names:
-        raise FileNotFoundError(f"no written part of {table_path}")
-    return _combine(_rows(spark, table_path, names)).select(
+    return _combine(spark.read.schema(SCHEMA).parquet(table_path)).select(
         *KEY, "p.task", "p.prediction_id", "p.scored_at", "p.predicted", "p.score", "p.probabilities",
         F.size("ids").cast("long").alias("times_scored"))

@@ -95,9 +95,10 @@ def test_upsert_is_idempotent_and_order_free(spark, odd, scratch):
     parts = log.randomSplit([0.3, 0.3, 0.4], seed=5)
     a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
     for p in parts:
-        upsert.merge(spark, a, p)
-    upsert.merge(spark, a, parts[0])
-    upsert.merge(spark, b, log)
+        upsert.merge(a, p)
+    upsert.merge(a, parts[0])
+    upsert.merge(a, log.limit(0))
+    upsert.merge(b, log)
     ta, tb = upsert.read_latest(spark, a), upsert.read_latest(spark, b)
     key = ["model_name", "record_id"]
     assert _rows(ta, key) == _rows(tb, key)
@@ -108,3 +109,8 @@ def test_upsert_is_idempotent_and_order_free(spark, odd, scratch):
     assert len(m) == len(got) == len(want)
     assert (m["prediction_id_x"] == m["prediction_id_y"]).all()
     assert (m["times_scored_x"] == m["times_scored_y"]).all()
+
+
+def test_upsert_of_nothing(spark, odd, scratch):
+    upsert.merge(f"{scratch}/none", read_table(spark, odd, "prediction_log").limit(0))
+    assert upsert.read_latest(spark, f"{scratch}/none").count() == 0
