@@ -40,10 +40,11 @@ def test_compare_models(spark, sf001):
     split = cm.split_rows(cm.labelled_rows(spark, sf001)).toPandas()
     train = set(split[split.split == "train"].application_id)
     assert not (train & next(iter(ids.values())))
-    best = max(_auc(g["creditworthy"], g["score"]) for _, g in out.groupby("model"))
     apps = duck(sf001, "SELECT DISTINCT ON (application_id) application_id, credit_score FROM credit_applications")
-    m = out[out.model == "logistic"].merge(apps, on="application_id")
-    assert best >= 0.9 * _auc(m["creditworthy"], m["credit_score"])
+    for model, own in out.merge(apps, on="application_id").groupby("model"):
+        floor = (0.8 if model == "tree" else 0.9) * _auc(own["creditworthy"], own["credit_score"])
+        assert _auc(own["creditworthy"], own["score"]) >= floor, model
+        assert ((own["score"] > 0.5).astype(int) == own["predicted"]).all()
 
 
 def test_save_and_reload_is_identical(spark, sf001):
