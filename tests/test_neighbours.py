@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.operators.neighbours import knn_within_class, smote
+from stratum.operators.neighbours import CellBoxes, _block_topk, knn_within_class, smote
 from stratum.plans import credit_models as cm
 
 
@@ -84,3 +84,27 @@ def test_smote_rejects_single_row_class(spark):
     rows = [(1, 0, [0.0]), (2, 0, [1.0]), (3, 1, [5.0])]
     with pytest.raises(ValueError, match="at least 2"):
         smote(_frame(spark, rows), "id", "cls", "x", 1, 5)
+
+
+def test_block_search_is_exact_among_copies_and_large_values():
+    rng = np.random.default_rng(11)
+    x = np.round(rng.lognormal(size=(300, 5)) * [1e6, 1e5, 1e3, 10, 1])
+    x[::4] = x[0]  # more copies of one row than are measured exactly
+    ids = rng.permutation(300) * 2
+    query, found, distance = _block_topk(ids[:80], x[:80], ids, x, 5)
+    want = _brute([(int(i), 0, v) for i, v in zip(ids, x)], 5)
+    assert query.tolist() == np.repeat(ids[:80], 5).tolist()
+    for n, i in enumerate(ids[:80].tolist()):
+        assert list(zip(distance[5 * n : 5 * n + 5].tolist(), found[5 * n : 5 * n + 5].tolist())) == want[i]
+
+
+def test_cells_within_reach_are_all_found():
+    rng = np.random.default_rng(12)
+    low = rng.normal(size=(150, 4))
+    boxes = CellBoxes([{"cell": 7 + i, "low": v.tolist(), "high": (v + 0.2).tolist()} for i, v in enumerate(low)])
+    x, reach = rng.normal(size=(50, 4)), np.full(50, 1.0)
+    gap = np.sqrt((np.maximum(np.maximum(low - x[:, None], x[:, None] - low - 0.2), 0) ** 2).sum(axis=2))
+    row, cell = boxes.within(x, reach, None)
+    assert set(zip(row.tolist(), cell.tolist())) == {(i, j + 7) for i, j in zip(*(a.tolist() for a in np.nonzero(gap <= 1)))}
+    row, cell = boxes.within(x, np.full(50, np.inf), 4)
+    assert set(zip(row.tolist(), cell.tolist())) == {(i, j + 7) for i in range(50) for j in np.argsort(gap[i])[:4].tolist()}
