@@ -1,4 +1,6 @@
 import numpy as np
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from stratum.operators import neural as NN
@@ -43,3 +45,19 @@ def test_kept_columns_go_by_name(spark):
     df = spark.createDataFrame([(7, 3, [1.0, 2.0, 3.0, 4.0])], "label int, variant int, pixels array<float>")
     row = TN.conv_feature_maps(df, ["variant", "label"], "pixels", (2, 2), "maps").first()
     assert (row["variant"], row["label"]) == (3, 7)
+
+
+def test_training_steps_equal_those_of_mllib(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(256, 6))
+    rows = [(Vectors.dense(v), float(v[:3].argmax())) for v in x]
+    df = spark.createDataFrame(rows, ["features", "label"]).coalesce(1)
+    layers = [6, 5, 3]
+    want = MultilayerPerceptronClassifier(layers=layers, solver="gd", stepSize=0.5, maxIter=10, tol=0.0, seed=3).fit(df)
+    got = NN.fit_with_early_stopping(df, df, layers, rounds=1, rate=0.5, seed=3)
+    assert np.allclose(got.model.weights.toArray(), want.weights.toArray(), atol=1e-4)
+    right = got.model.transform(df).where("prediction = label").count()
+    assert got.history[0]["accuracy"] == right / 256
+    spread = NN._blocks(df, "features", "label")
+    assert spread.getNumPartitions() == spark.sparkContext.defaultParallelism
+    spread.unpersist()
