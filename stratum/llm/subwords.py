@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratum.llm.wordhash import U, mix
 
 SAMPLES = 4
-SLICE = 4_000_000  # characters encoded together; one text may be longer
+SLICE = 1_000_000  # characters encoded together, which bounds a task's memory; one text may be longer
 NEAR = 48  # words of a sample with sets of their own in the queue; all later ones share one until it is needed
 CHUNK = re.compile("▁+[^▁]*|[^▁]+")
 SPACE = "▁"
@@ -335,6 +335,13 @@ def sampled_segmentations(vocabulary: Vocabulary, texts: list[str], seeds: list[
     return out
 
 
+def _slices(lengths: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges of texts that are encoded together."""
+    parts = np.cumsum(lengths) // SLICE
+    cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(lengths)]
+    return [(a, b) for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
 def sampled_encodings(rows: DataFrame, keys: list[str], model_path: str, k: int = SAMPLES, seed: int = 0) -> DataFrame:
     """Up to ``k`` distinct sampled segmentations of each row's text: ``keys``,
     sample (from 1), ids, log_probability and inclusion.
@@ -362,11 +369,8 @@ def sampled_encodings(rows: DataFrame, keys: list[str], model_path: str, k: int
         vocabulary = Vocabulary(model_path)
         for batch in batches:
             lengths = pc.fill_null(pc.utf8_length(batch.column(len(keys))), 0).to_numpy(zero_copy_only=False)
-            parts = np.cumsum(lengths) // SLICE
-            cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), batch.num_rows]
-            for a, b in zip(cuts, cuts[1:]):
-                if b > a:
-                    yield encoded(batch.slice(a, b - a), vocabulary)
+            for a, b in _slices(lengths):
+                yield encoded(batch.slice(a, b - a), vocabulary)
 
     return kept.mapInArrow(run, f"{schema}, sample int, ids array<int>, log_probability double, inclusion double")
 

@@ -142,3 +142,10 @@ def test_encodings_decode_to_the_text(spark, vocabulary, piece_file):
     assert len({(r["b"], tuple(r["ids"])) for r in got}) == len(got) and {r["b"] for r in got} == set(range(len(texts)))
     again = sampled_encodings(rows.repartition(5), ["a", "b"], piece_file).collect()
     assert sorted(map(str, again)) == sorted(map(str, got))
+
+
+def test_texts_encoded_together_are_bounded():
+    lengths = np.random.default_rng(2).integers(0, 900, 10_000)
+    ranges = subwords._slices(lengths)
+    assert [a for a, _ in ranges] == [0, *(b for _, b in ranges[:-1])] and ranges[-1][1] == len(lengths)
+    assert max(lengths[a:b].sum() for a, b in ranges) < 1_001_000
