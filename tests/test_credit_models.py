@@ -3,6 +3,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from stratum.operators import models as MD
 from stratum.plans import credit_models as cm
 from tests.sqlcheck import duck
 
@@ -95,3 +96,13 @@ def test_credit_workflow_and_batch_scoring(spark, sf001, scratch):
                        "FROM credit_applications WHERE creditworthy IS NOT NULL")
     m = out.merge(apps, on="application_id")
     assert _auc(m["creditworthy"], m["score"]) >= 0.9 * _auc(m["creditworthy"], m["credit_score"])
+
+
+def test_fits_use_every_core(spark, monkeypatch):
+    class Counting:
+        def fit(self, train):
+            return train.rdd.getNumPartitions()
+
+    monkeypatch.setattr(MD, "_pipeline", lambda *_: Counting())
+    rows = spark.range(100).coalesce(1)
+    assert MD.fit_pipelines(rows, [], [MD.ModelSpec("tree", "tree")]) == {"tree": spark.sparkContext.defaultParallelism}
