@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum.functions import arrays as AR
-from stratum.functions.random import keyed_uniform
+from stratum.functions.random import box_muller, fast_uniform, keyed_uniform
+from stratum.functions.scalar import clamp
 from stratum.operators import tensors as TN
+from stratum.plans import digits
 from stratum.plans import tensors as tj
 from tests.sqlcheck import assert_matches_sql
 
@@ -149,3 +151,18 @@ def test_ingest_reasons(spark, odd):
     assert (out["valid"] == out["reason"].isna()).all()
     clips = tj.speech_clip_ingest(spark, odd).toPandas()
     assert set(clips["reason"].dropna()) <= {"missing_features", "wrong_shape", "nan_values", "bad_label"}
+
+
+def test_noise_equals_its_definition(spark):
+    images = spark.createDataFrame([(1, [0.0, 0.5, None]), (2, []), (3, None), (4, [0.25])], "image_id long, x array<float>")
+    draws = [lambda i, k=k: fast_uniform(7, f"noise#{k}", "image_id", i) for k in (1, 2)]
+    want = F.transform("x", lambda x, i: clamp(x.cast("double") + 0.1 * box_muller(draws[0](i), draws[1](i)), 0.0, 1.0))
+    for got, wanted in images.select(TN.add_noise(F.col("x"), 0.1, 7, "image_id"), want).collect():
+        assert (got is None) == (wanted is None) and [v and round(v, 6) for v in got or []] == [v and round(v, 6) for v in wanted or []]
+
+
+def test_noisy_copies_of_one_file_are_made_on_several_cores(spark, sf001):
+    split = digits.prepared_digits(spark, sf001, noisy_copies=True)
+    assert split.rdd.getNumPartitions() > 1
+    parts = split.groupBy("image_id").agg(F.count("*").alias("n"), F.countDistinct("split").alias("parts"), F.countDistinct("variant").alias("v"))
+    assert [tuple(r) for r in parts.select("n", "parts", "v").distinct().collect()] == [(4, 1, 4)]
